@@ -28,7 +28,7 @@ def team_market_value(dim: DataFrame, squads: DataFrame, aliases: DataFrame) ->
     """Squad figures per roster team, squad names conformed with the `squad` aliases."""
     named = conform_names(squads, {"_conformed": "team_name"}, aliases, "squad")
     best = (named.groupBy("pool_id", F.col("_conformed").alias("team_name"))
-            .agg(F.min(F.struct("row_no", "players_count", "avg_age", "market_value_text",
+            .agg(F.min(F.struct("page_row", "players_count", "avg_age", "market_value_text",
                                 "market_value_eur")).alias("_s")))
     players = F.col("_s.players_count")
     value = F.col("_s.market_value_eur")

@@ -12,26 +12,43 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import conform, context, form, predict, ratings, standings
+from matchlens.operators import backtest, conform, context, form, predict, quality, ratings, serving, standings
 from matchlens.sources import climate, feed, history, indicators, pages, roster
+from matchlens.sources.sinks import shared_dir
 from matchlens.tables import Inputs
 
 
 class Marts:
-    def __init__(self, spark: SparkSession, root: str, recent_since: dt.date = form.RECENT_SINCE):
+    """Lazily built tables of one input folder.
+
+    With `materialize` (the default) the tables that many others read —
+    the feed, clean matches, Elo, strength, goal profile and fixture forecasts —
+    are checkpointed once to the shared checkpoint folder, so every consumer
+    reads stored rows instead of replaying the Elo fold and the joins above it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, recent_since: dt.date = form.RECENT_SINCE,
+                 as_of: dt.date = serving.NEXT_AS_OF, materialize: bool = True):
         self.spark = spark
         self.root = root
         self.inputs = Inputs(spark, root)
         self.recent_since = recent_since
+        self.as_of = as_of
+        self.materialize = materialize
+        if materialize:
+            shared_dir(spark)
+
+    def _pin(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # Sources ---------------------------------------------------------------
     @cached_property
     def feed_ingest(self) -> feed.FeedIngest:
         return feed.feed_ingest(self.inputs.feed_payloads)
 
-    @property
+    @cached_property
     def feed(self) -> DataFrame:
-        return self.feed_ingest.rows
+        return self._pin(self.feed_ingest.rows)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -76,7 +93,7 @@ class Marts:
 
     @cached_property
     def matches_clean(self) -> DataFrame:
-        return conform.matches_clean(self.history, self.feed, self.inputs.name_aliases)
+        return self._pin(conform.matches_clean(self.history, self.feed, self.inputs.name_aliases))
 
     @cached_property
     def world_cup_fixtures(self) -> DataFrame:
@@ -138,19 +155,19 @@ class Marts:
 
     @cached_property
     def team_elo(self) -> DataFrame:
-        return ratings.team_elo(self.matches_clean, self.dim_country)
+        return self._pin(ratings.team_elo(self.matches_clean, self.dim_country))
 
     @cached_property
     def team_strength_score(self) -> DataFrame:
-        return ratings.team_strength_score(
+        return self._pin(ratings.team_strength_score(
             self.dim_country, self.team_recent_strength, self.team_historical_strength, self.team_market_value,
             self.team_ranking, self.team_elo, self.team_environment_profile, self.team_country_indicators,
-            self.team_hdi)
+            self.team_hdi))
 
     @cached_property
     def team_goal_profile(self) -> DataFrame:
-        return ratings.team_goal_profile(self.team_match_rows, self.dim_country, self.team_strength_score,
-                                         self.team_elo)
+        return self._pin(ratings.team_goal_profile(self.team_match_rows, self.dim_country,
+                                                   self.team_strength_score, self.team_elo))
 
     @cached_property
     def group_standings(self) -> DataFrame:
@@ -172,7 +189,7 @@ class Marts:
     @cached_property
     def future_match_predictions(self) -> DataFrame:
         feats = predict.fixture_features(self.world_cup_fixtures, self.team_strength_score, self.team_goal_profile)
-        return predict.future_match_predictions(feats)
+        return self._pin(predict.future_match_predictions(feats))
 
     @cached_property
     def score_grid(self) -> DataFrame:
@@ -181,3 +198,95 @@ class Marts:
     @cached_property
     def score_probabilities(self) -> DataFrame:
         return predict.score_probabilities(self.future_match_predictions)
+
+    # Serving ---------------------------------------------------------------
+    @cached_property
+    def kickoff_labels(self) -> DataFrame:
+        return serving.kickoff_labels(self.feed, self.inputs.match_venues)
+
+    @cached_property
+    def group_rounds(self) -> DataFrame:
+        return serving.group_rounds(self.feed, self.inputs.name_aliases, self.roster)
+
+    @cached_property
+    def match_center(self) -> DataFrame:
+        return serving.match_center(self.feed, self.inputs.name_aliases, self.roster, self.inputs.match_venues,
+                                    self.team_strength_score, self.score_probabilities)
+
+    @cached_property
+    def next_matches(self) -> DataFrame:
+        return serving.next_matches(self.feed, self.score_probabilities, self.as_of)
+
+    @cached_property
+    def next_match_scorelines(self) -> DataFrame:
+        return serving.next_match_scorelines(self.next_matches, self.score_probabilities)
+
+    @cached_property
+    def team_power_ranking(self) -> DataFrame:
+        return serving.team_power_ranking(self.team_strength_score, self.roster, self.team_market_value,
+                                          self.team_country_indicators, self.team_hdi,
+                                          self.team_environment_profile)
+
+    @cached_property
+    def coverage_gaps(self) -> DataFrame:
+        return quality.coverage_gaps(self.dim_country, self.team_ranking, self.team_country_indicators,
+                                     self.team_market_value, self.matches_clean, self.team_strength_score)
+
+    @cached_property
+    def reference_context(self) -> DataFrame:
+        """Each roster team's context row from the reference-data chain."""
+        key = ["pool_id", "team_name"]
+        return (self.team_ranking.select(*key, "iso3", "fifa_rank", "fifa_points")
+                .join(self.team_market_value.select(*key, "market_value_eur"), key, "left")
+                .join(self.team_country_indicators.select(*key, "gdp_per_capita_current_usd", "life_expectancy"),
+                      key, "left")
+                .join(self.team_hdi.select(*key, "hdi"), key, "left")
+                .join(self.team_environment_profile.select(*key, "avg_elevation_meters", "cities_used"), key, "left")
+                .select(*key, "iso3", "fifa_rank", "fifa_points", "market_value_eur", "gdp_per_capita_current_usd",
+                        "life_expectancy", "hdi", "avg_elevation_meters", "cities_used"))
+
+    # Model lab -------------------------------------------------------------
+    @cached_property
+    def model_candidates(self) -> DataFrame:
+        return backtest.model_candidates(self.inputs.lab_models)
+
+    @cached_property
+    def backtest_matches(self) -> DataFrame:
+        return backtest.backtest_matches(self.matches_clean, self.team_strength_score, self.team_goal_profile)
+
+    @cached_property
+    def model_predictions(self) -> DataFrame:
+        """Per-model forecasts with match context (the stored table keeps fewer columns)."""
+        return backtest.model_match_predictions(self.backtest_matches, self.model_candidates)
+
+    @cached_property
+    def model_match_predictions(self) -> DataFrame:
+        return self.model_predictions.select(*backtest.PREDICTION_COLUMNS)
+
+    @cached_property
+    def model_evaluation_summary(self) -> DataFrame:
+        return backtest.model_evaluation_summary(self.model_predictions)
+
+    @cached_property
+    def model_ablation_summary(self) -> DataFrame:
+        return backtest.model_ablation_summary(self.model_evaluation_summary, self.inputs.lab_models)
+
+    @cached_property
+    def model_leaderboard(self) -> DataFrame:
+        return backtest.model_leaderboard(self.model_evaluation_summary, self.model_candidates)
+
+    @cached_property
+    def best_models_per_scope(self) -> DataFrame:
+        return backtest.best_models_per_scope(self.model_evaluation_summary)
+
+    @cached_property
+    def socio_environment_impact(self) -> DataFrame:
+        return backtest.socio_environment_impact(self.model_ablation_summary)
+
+    @cached_property
+    def model_component_weights(self) -> DataFrame:
+        return backtest.model_component_weights(self.model_candidates)
+
+    @cached_property
+    def tournament_model_results(self) -> DataFrame:
+        return backtest.tournament_model_results(self.model_predictions)

@@ -86,5 +86,5 @@ def squad_values_load(pages: DataFrame) -> DataFrame:
         "pool_id", "team_name", "players_count", "avg_age", "market_value_text", "avg_market_value_text",
         value.alias("market_value_eur"),
         F.when(F.col("players_count") != 0, F.try_divide(value, F.col("players_count"))).alias("avg_market_value_eur"),
-        "row_no",
+        F.col("row_no").alias("page_row"),
     )
