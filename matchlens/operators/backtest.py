@@ -92,14 +92,22 @@ def model_match_predictions(backtest: DataFrame, candidates: DataFrame) -> DataF
     each Poisson).
     """
     models = _models_side(candidates)
-    df = backtest.join(models, how="cross")
-
+    # The product multiplies each match row by the number of models; spread the
+    # matches over at least one partition per core first, so the expanded rows
+    # are produced in parallel even when the input arrived in few partitions.
+    spark = backtest.sparkSession
+    parts = max(backtest.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    spread = backtest.repartition(parts, "pool_id", "match_id", "feed_match_no")
+    df = spread.join(models, how="cross")
+
+    # Each step below reads the columns of the step before, so every value is
+    # computed once per row instead of being re-derived inside later columns.
     def strength(side: str) -> Column:
         return sum(F.col(f"weight_{c}") * F.coalesce(F.col(f"{side}_{c}"), F.lit(0.0)) for c in COMPONENTS)
-    d = strength("home") - strength("away")
-    home, draw, away = outcome_probabilities(d, F.col("probability_scale"), F.col("draw_base"),
+    df = df.withColumn("_d", strength("home") - strength("away"))
+    home, draw, away = outcome_probabilities(F.col("_d"), F.col("probability_scale"), F.col("draw_base"),
                                              F.col("draw_diff_divisor"), F.col("draw_floor"))
-    df = df.withColumns({"_d": d, "_ph": home, "_px": draw, "_pa": away})
+    df = df.withColumns({"_ph": home, "_px": draw, "_pa": away})
     ph, px, pa = F.col("_ph"), F.col("_px"), F.col("_pa")
     label = (F.when((ph >= px) & (ph >= pa), F.lit("HOME_WIN"))
              .when(px >= pa, F.lit("DRAW")).otherwise(F.lit("AWAY_WIN")))
@@ -120,16 +128,17 @@ def model_match_predictions(backtest: DataFrame, candidates: DataFrame) -> DataF
                          "predicted_away_goals": _mode_goals(F.col("away_xg"))})
     actual = F.col("actual_result")
     drawn = actual == "DRAW"
-    hit = (F.col("predicted_result") == actual).cast("double")
     score_result = result_label(F.col("predicted_home_goals"), F.col("predicted_away_goals"))
     p_actual = (F.when(actual == "HOME_WIN", F.col("home_win_prob"))
                 .when(actual == "DRAW", F.col("draw_prob")).otherwise(F.col("away_win_prob")))
+    df = df.withColumns({"result_hit": (F.col("predicted_result") == actual).cast("double"),
+                         "actual_result_probability": p_actual})
+    hit = F.col("result_hit")
     lo, hi = LOG_LOSS_BOUNDS
 
     def sq(p: Column, outcome: str) -> Column:
         return F.pow(p - (actual == outcome).cast("double"), 2)
     df = df.withColumns({
-        "result_hit": hit,
         "score_result_hit": (score_result == actual).cast("double"),
         "score_hit": ((F.col("predicted_home_goals") == F.col("home_score"))
                       & (F.col("predicted_away_goals") == F.col("away_score"))).cast("double"),
@@ -140,8 +149,7 @@ def model_match_predictions(backtest: DataFrame, candidates: DataFrame) -> DataF
                      + F.abs(F.col("predicted_away_goals") - F.col("away_score"))).cast("double"),
         "goal_diff_mae": F.abs((F.col("predicted_home_goals") - F.col("predicted_away_goals"))
                                - (F.col("home_score") - F.col("away_score"))).cast("double"),
-        "actual_result_probability": p_actual,
-        "log_loss": -F.log(clamp(p_actual, lo, hi)),
+        "log_loss": -F.log(clamp(F.col("actual_result_probability"), lo, hi)),
         "brier_score": sq(F.col("home_win_prob"), "HOME_WIN") + sq(F.col("draw_prob"), "DRAW")
         + sq(F.col("away_win_prob"), "AWAY_WIN"),
     })
