@@ -16,8 +16,13 @@ def rnd(col: Column, places: int) -> Column:
 
 
 def round_half_up_ratio(num: Column, den: Column, places: int) -> Column:
-    """Exact decimal ratio rounded half away from zero; NULL when den is 0 or NULL."""
-    ratio = F.try_divide(num.cast("decimal(38,0)"), den.cast("decimal(38,0)"))
+    """Exact decimal ratio rounded half away from zero; NULL when den is 0 or NULL.
+
+    Operands are cast to decimal(20,0) so that the quotient keeps 18 decimal
+    places; with decimal(38,0) Spark would cut it to 6 places first, and that
+    first rounding can move a value such as 0.2344499 onto the half point.
+    """
+    ratio = F.try_divide(num.cast("decimal(20,0)"), den.cast("decimal(20,0)"))
     return F.round(ratio, places).cast("double")
 
 
