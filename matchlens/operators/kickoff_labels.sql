@@ -27,9 +27,14 @@ WITH valid_payloads AS (
     SELECT pool_id, match_no, match_date, kickoff_time,
            strftime(match_date, '%Y-%m-%d') || '|' || team1 || '|' || team2 AS match_key
     FROM feed
+), venues AS (
+    -- a repeated venue key keeps its smallest (stadium, city, host_country, offset) row
+    SELECT * FROM match_venues
+    QUALIFY row_number() OVER (PARTITION BY pool_id, match_key
+        ORDER BY stadium NULLS FIRST, city NULLS FIRST, host_country NULLS FIRST, offset_hours NULLS FIRST) = 1
 ), joined AS (
     SELECT k.*, v.stadium, v.city, v.host_country, v.offset_hours
-    FROM keyed k LEFT JOIN match_venues v ON v.pool_id = k.pool_id AND v.match_key = k.match_key
+    FROM keyed k LEFT JOIN venues v ON v.pool_id = k.pool_id AND v.match_key = k.match_key
 ), timed AS (
     SELECT *,
            CASE WHEN kickoff_time IS NOT NULL AND trim(kickoff_time) <> '' THEN
