@@ -68,16 +68,26 @@ def vulnerability_factor(x: Column) -> Column:
     return 1.30 - (x / 100.0) * 0.60
 
 
+HOME_XG_BASE, AWAY_XG_BASE = 1.45, 1.15
+HOME_XG_RANGE, AWAY_XG_RANGE = (0.25, 3.20), (0.25, 3.00)
+
+
+def xg_base(mean_goals: float, attack: Column, defense: Column) -> Column:
+    """The part of a side's expected goals that does not depend on strength: mean·att·vul."""
+    return mean_goals * attack_factor(attack) * vulnerability_factor(defense)
+
+
+def xg_from_base(base: Column, d: Column, sign: float, bounds: tuple[float, float]) -> Column:
+    """base · clamp(1 ± d/250, 0.8, 1.2), clamped to bounds and rounded to 3 places."""
+    return rnd(clamp(base * clamp(1.0 + sign * d / 250.0, 0.8, 1.2), *bounds), 3)
+
+
 def attack_defence_xg(home_attack: Column, away_defense: Column, away_attack: Column,
                       home_defense: Column, d: Column) -> tuple[Column, Column]:
     """Expected goals from attack and defence scores and the strength difference."""
-    home = clamp(
-        1.45 * attack_factor(home_attack) * vulnerability_factor(away_defense) * clamp(1.0 + d / 250.0, 0.8, 1.2),
-        0.25, 3.20)
-    away = clamp(
-        1.15 * attack_factor(away_attack) * vulnerability_factor(home_defense) * clamp(1.0 - d / 250.0, 0.8, 1.2),
-        0.25, 3.00)
-    return rnd(home, 3), rnd(away, 3)
+    home = xg_from_base(xg_base(HOME_XG_BASE, home_attack, away_defense), d, 1.0, HOME_XG_RANGE)
+    away = xg_from_base(xg_base(AWAY_XG_BASE, away_attack, home_defense), d, -1.0, AWAY_XG_RANGE)
+    return home, away
 
 
 def result_label(home_goals: Column, away_goals: Column) -> Column:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.expr import attack_defence_xg, clamp, outcome_probabilities, result_label, rnd
+from matchlens.functions.expr import (
+    AWAY_XG_BASE, AWAY_XG_RANGE, HOME_XG_BASE, HOME_XG_RANGE, clamp, outcome_probabilities, result_label, rnd,
+    xg_base, xg_from_base,
+)
 from matchlens.operators.predict import MAX_GOALS
 
 COMPONENTS = ("recent", "market", "historical", "fifa", "elo", "environment", "socioeconomic")
@@ -98,12 +101,27 @@ def model_match_predictions(backtest: DataFrame, candidates: DataFrame) -> DataF
     spark = backtest.sparkSession
     parts = max(backtest.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     spread = backtest.repartition(parts, "pool_id", "match_id", "feed_match_no")
+
+    # The attack and defence factors of expected goals do not depend on the
+    # model: compute them once per match, before the product, which also keeps
+    # the per-model code small enough for the JVM to compile.
+    def profile(c: str) -> Column:
+        v = F.coalesce(F.col(c), F.lit(0.0))
+        return F.when(v == 0, F.lit(NEUTRAL_PROFILE)).otherwise(v)
+    # A missing component counts as 0; filling it here makes the columns
+    # non-nullable, so the product's strength sums carry no null checks.
+    spread = spread.withColumns({
+        "_home_xg_base": xg_base(HOME_XG_BASE, profile("home_attack"), profile("away_defense")),
+        "_away_xg_base": xg_base(AWAY_XG_BASE, profile("away_attack"), profile("home_defense")),
+        **{f"{side}_{c}": F.coalesce(F.col(f"{side}_{c}"), F.lit(0.0))
+           for side in ("home", "away") for c in COMPONENTS},
+    })
     df = spread.join(models, how="cross")
 
     # Each step below reads the columns of the step before, so every value is
     # computed once per row instead of being re-derived inside later columns.
     def strength(side: str) -> Column:
-        return sum(F.col(f"weight_{c}") * F.coalesce(F.col(f"{side}_{c}"), F.lit(0.0)) for c in COMPONENTS)
+        return sum(F.col(f"weight_{c}") * F.col(f"{side}_{c}") for c in COMPONENTS)
     df = df.withColumn("_d", strength("home") - strength("away"))
     home, draw, away = outcome_probabilities(F.col("_d"), F.col("probability_scale"), F.col("draw_base"),
                                              F.col("draw_diff_divisor"), F.col("draw_floor"))
@@ -111,12 +129,8 @@ def model_match_predictions(backtest: DataFrame, candidates: DataFrame) -> DataF
     ph, px, pa = F.col("_ph"), F.col("_px"), F.col("_pa")
     label = (F.when((ph >= px) & (ph >= pa), F.lit("HOME_WIN"))
              .when(px >= pa, F.lit("DRAW")).otherwise(F.lit("AWAY_WIN")))
-
-    def profile(c: str) -> Column:
-        v = F.col(c)
-        return F.when(v.isNull() | (v == 0), F.lit(NEUTRAL_PROFILE)).otherwise(v)
-    hxg, axg = attack_defence_xg(profile("home_attack"), profile("away_defense"), profile("away_attack"),
-                                 profile("home_defense"), F.col("_d"))
+    hxg = xg_from_base(F.col("_home_xg_base"), F.col("_d"), 1.0, HOME_XG_RANGE)
+    axg = xg_from_base(F.col("_away_xg_base"), F.col("_d"), -1.0, AWAY_XG_RANGE)
     df = df.withColumns({
         "strength_diff": rnd(F.col("_d"), 4),
         "home_win_prob": rnd(ph, 4), "draw_prob": rnd(px, 4), "away_win_prob": rnd(pa, 4),
