@@ -86,10 +86,13 @@ WITH RECURSIVE valid_payloads AS (
     FROM (SELECT DISTINCT pool_id FROM elo_inputs)
     UNION ALL
     SELECT r.pool_id, r.step + 1,
-           map_concat(r.ratings, MAP {
+           -- the home update is applied first and the away update second, so a team
+           -- listed on both sides ends with the away value, as in a sequential replay
+           map_concat(map_concat(r.ratings, MAP {
                m.home_team: coalesce(r.ratings[m.home_team], 1500.0)
                    + m.k * (m.s - 1.0 / (1.0 + pow(10.0, (coalesce(r.ratings[m.away_team], 1500.0)
-                                                        - (coalesce(r.ratings[m.home_team], 1500.0) + 35.0)) / 400.0))),
+                                                        - (coalesce(r.ratings[m.home_team], 1500.0) + 35.0)) / 400.0)))
+           }), MAP {
                m.away_team: coalesce(r.ratings[m.away_team], 1500.0)
                    - m.k * (m.s - 1.0 / (1.0 + pow(10.0, (coalesce(r.ratings[m.away_team], 1500.0)
                                                         - (coalesce(r.ratings[m.home_team], 1500.0) + 35.0)) / 400.0)))
