@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import language_id, packing, piece_tokens, secret_scan, simhash, toxicity
+from matchlens.llm import language_id, language_model, packing, piece_tokens, secret_scan, simhash, toxicity
 from matchlens.llm.corpus import fold_of, read_documents
 
 
@@ -51,3 +51,12 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose fingerprints over 4-word shingles differ in at most 4 bits."""
     return simhash.near_duplicates(read_documents(spark, root), shingle_words=4, max_bits=4)
+
+
+def score_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with a language model of all documents outside fold 2 of 7."""
+    docs = read_documents(spark, root)
+    held_out = fold_of("doc_id", 7) == 2
+    model, rare = language_model.train(docs.where(~held_out))
+    scored = language_model.score(docs, model, rare)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
