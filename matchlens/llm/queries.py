@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import language_id, language_model, packing, piece_tokens, secret_scan, simhash, toxicity
+from matchlens.llm import language_id, language_model, packing, piece_tokens, secret_scan, simhash, toxicity, vector_links
 from matchlens.llm.corpus import fold_of, read_documents
 
 
@@ -60,3 +60,8 @@ def score_language_model(spark: SparkSession, root: str) -> DataFrame:
     model, rare = language_model.train(docs.where(~held_out))
     scored = language_model.score(docs, model, rare)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def link_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Link embeddings of one label at a cosine of at least 0.98."""
+    return vector_links.near_duplicates(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"), cosine=0.98)
