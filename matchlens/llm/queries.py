@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import language_id, language_model, packing, piece_tokens, secret_scan, simhash, toxicity, vector_links
+from matchlens.llm import language_id, language_model, packing, personal_data, piece_tokens, secret_scan, simhash, toxicity, vector_links
 from matchlens.llm.corpus import fold_of, read_documents
 
 
@@ -65,3 +65,12 @@ def score_language_model(spark: SparkSession, root: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Link embeddings of one label at a cosine of at least 0.98."""
     return vector_links.near_duplicates(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"), cosine=0.98)
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers in every document."""
+    docs = read_documents(spark, root)
+    found = personal_data.find(docs, personal_data.train(docs))
+    counts = [personal_data.count_of("all_spans", k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.written("base_spans"), 256).alias("base_sha256"),
+                        personal_data.written("all_spans").alias("spans"))
