@@ -60,6 +60,25 @@ def map_texts(docs: DataFrame, schema: str, setup: Callable[[], Callable[[list,
     return docs.select(F.col(id_column), F.col(text_column)).mapInArrow(run, spark_schema)
 
 
+def filter_texts(docs: DataFrame, setup: Callable[[], Callable[[list[str | None]], Sequence[bool]]],
+                 text_column: str = "text") -> DataFrame:
+    """Keep the rows whose text a function accepts; all columns stay as they are and no row moves.
+
+    `setup` runs once per task and returns the function, which gives one flag for
+    each text of a batch.
+    """
+    position = docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accepts = setup()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                yield part.filter(pa.array([bool(x) for x in accepts(part.column(position).to_pylist())], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def sampled(df: DataFrame, id_column: str, rows: int, count: int) -> DataFrame:
     """About `rows` of `count` rows, chosen by a hash of the id, the same ones on every run."""
     share = 1.0 if count <= rows else rows / count

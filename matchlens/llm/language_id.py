@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.llm.corpus import map_texts, sampled
+from matchlens.llm.corpus import filter_texts, map_texts, sampled
 
 UNDETERMINED = "und"
 BLOCK_BYTES = 2048
@@ -104,3 +104,13 @@ def identify(docs: DataFrame, model: LanguageModel, min_margin: float = 0.001,
     kind = docs.schema[id_column].dataType.simpleString()
     return map_texts(docs, f"`{id_column}` {kind}, lang_pred string, score double, margin double, accepted boolean",
                      setup, id_column, text_column, keep_null=True)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = 0.001, text_column: str = "text") -> DataFrame:
+    """The documents whose language is accepted (see identify), with all their columns."""
+    broadcast = docs.sparkSession.sparkContext.broadcast(model)
+
+    def setup():
+        classify = Classifier(broadcast.value)
+        return lambda texts: [classify(text)[2] >= min_margin for text in texts]
+    return filter_texts(docs, setup, text_column)

@@ -11,7 +11,8 @@ from matchlens.llm import language_id, language_model, packing, personal_data, p
 from matchlens.llm.corpus import fold_of, read_documents
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -26,12 +27,12 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document with the 32k merge-type piece vocabulary."""
-    return piece_tokens.round_trip(read_documents(spark, root), _vocabulary("piece_bpe_32k.model"))
+    return piece_tokens.round_trip(read_documents(spark, root), vocabulary("piece_bpe_32k.model"))
 
 
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of at most 1,024 tokens, each document closed by id 2."""
-    return packing.pack(read_documents(spark, root), _vocabulary("byte_bpe_50k.tiktoken"), end_id=2, capacity=1024)
+    return packing.pack(read_documents(spark, root), vocabulary("byte_bpe_50k.tiktoken"), end_id=2, capacity=1024)
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.llm.corpus import map_texts, sampled
+from matchlens.llm.corpus import filter_texts, map_texts, sampled
 
 _WORDS = re.compile(r"[^\W\d_]+")
 ROWS = 1 << 20  # rows of the embedding table; the last is kept zero for padding
@@ -220,3 +220,12 @@ def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text
 
     kind = docs.schema[id_column].dataType.simpleString()
     return map_texts(docs, f"`{id_column}` {kind}, score double, predicted int", setup, id_column, text_column)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
+    """The documents that score below one half, with all their columns."""
+    broadcast = docs.sparkSession.sparkContext.broadcast(model)
+
+    def setup():
+        return lambda texts: broadcast.value.scores([hashed_words(text or "") for text in texts]) < 0.5
+    return filter_texts(docs, setup, text_column)
