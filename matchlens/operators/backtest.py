@@ -21,8 +21,6 @@ SCOPE_ALL = "all_matches"
 SCOPES = (SCOPE_ALL, "historical", "worldcup_2026")
 NEUTRAL_PROFILE = 50.0
 LOG_LOSS_BOUNDS = (0.0001, 0.9999)
-# Largest candidate table sent whole to every task; larger ones are joined by shuffle.
-MAX_BROADCAST_MODELS = 10_000
 
 CANDIDATE_COLUMNS = [
     "model_id", "model_name", "model_family", "description", "probability_scale", "draw_base",
@@ -49,18 +47,17 @@ def model_candidates(models: DataFrame) -> DataFrame:
 
 def backtest_matches(matches: DataFrame, strength: DataFrame, profile: DataFrame) -> DataFrame:
     """Played matches between rated teams with both sides' components, attack and defence."""
+    # All a team brings is joined first, so every match is joined twice only.
+    teams = strength.join(profile.select("pool_id", "team_name", "attack_score", "defense_score"),
+                          ["pool_id", "team_name"], "left")
+    signals = {**STRENGTH_COMPONENT_COLUMNS, "attack": "attack_score", "defense": "defense_score"}
+
     def side(s: str) -> DataFrame:
-        cols = [F.col(col).alias(f"{s}_{name}") for name, col in STRENGTH_COMPONENT_COLUMNS.items()]
-        return strength.select("pool_id", F.col("team_name").alias(f"{s}_team"), *cols)
+        cols = [F.col(col).alias(f"{s}_{name}") for name, col in signals.items()]
+        return teams.select("pool_id", F.col("team_name").alias(f"{s}_team"), *cols)
 
-    def prof(s: str) -> DataFrame:
-        return profile.select("pool_id", F.col("team_name").alias(f"{s}_team"),
-                              F.col("attack_score").alias(f"{s}_attack"),
-                              F.col("defense_score").alias(f"{s}_defense"))
     df = (matches.join(side("home"), ["pool_id", "home_team"], "inner")
-          .join(side("away"), ["pool_id", "away_team"], "inner")
-          .join(prof("home"), ["pool_id", "home_team"], "left")
-          .join(prof("away"), ["pool_id", "away_team"], "left"))
+          .join(side("away"), ["pool_id", "away_team"], "inner"))
     per_side = [f"{s}_{c}" for s in ("home", "away") for c in (*COMPONENTS, "attack", "defense")]
     return df.select(
         "pool_id", "match_id", "feed_match_no", "data_source", "match_date", "home_team", "away_team",
@@ -75,12 +72,6 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def _models_side(candidates: DataFrame) -> DataFrame:
-    """The candidate table for the model × match product, broadcast only behind a size check."""
-    n = candidates.count()
-    return F.broadcast(candidates) if n <= MAX_BROADCAST_MODELS else candidates
-
-
 def _mode_goals(lam: Column, max_goals: int = MAX_GOALS) -> Column:
     """Most likely count of a Poisson(λ) on 0..max_goals; at an integer λ the smaller of the tie."""
     return F.least(F.greatest(F.ceil(lam) - 1, F.lit(0)), F.lit(max_goals)).cast("int")
@@ -89,17 +80,16 @@ def _mode_goals(lam: Column, max_goals: int = MAX_GOALS) -> Column:
 def model_match_predictions(backtest: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every model's forecast and error metrics for every backtest match.
 
-    Models are few and fixed in number, so the product is a broadcast join
+    Candidate tables are small, so Spark makes the product a broadcast join
     generated inside each match partition; the scoreline grid is never
     materialised, because its most likely cell separates by side (the mode of
     each Poisson).
     """
-    models = _models_side(candidates)
     # The product multiplies each match row by the number of models; spread the
     # matches over at least one partition per core first, so the expanded rows
     # are produced in parallel even when the input arrived in few partitions.
     spark = backtest.sparkSession
-    parts = max(backtest.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     spread = backtest.repartition(parts, "pool_id", "match_id", "feed_match_no")
 
     # The attack and defence factors of expected goals do not depend on the
@@ -116,7 +106,7 @@ def model_match_predictions(backtest: DataFrame, candidates: DataFrame) -> DataF
         **{f"{side}_{c}": F.coalesce(F.col(f"{side}_{c}"), F.lit(0.0))
            for side in ("home", "away") for c in COMPONENTS},
     })
-    df = spread.join(models, how="cross")
+    df = spread.join(candidates, how="cross")
 
     # Each step below reads the columns of the step before, so every value is
     # computed once per row instead of being re-derived inside later columns.

@@ -8,6 +8,8 @@ back, so callers see exactly what was stored.
 
 from __future__ import annotations
 
+import hashlib
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -286,15 +288,15 @@ def with_columns_of(df: DataFrame, columns: list[str]) -> DataFrame:
 
 # Streaming -------------------------------------------------------------------
 
-def _stream_workdir(spark: SparkSession, name: str) -> str:
-    import uuid
-    return f"{shared_dir(spark)}/streams-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex[:8]}"
+def _stream_workdir(spark: SparkSession, name: str, root: str) -> str:
+    """The folder of one job over one source, the same on every run, so that a stopped job resumes."""
+    return f"{shared_dir(spark)}/streams/{name}-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
 
 
 def run_history_stream_merge(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Upsert every delivery of match_results, read as a stream, into a keyed history table."""
     from matchlens.streaming.history_merge import history_stream_merge
-    base = workdir or _stream_workdir(spark, "history_merge")
+    base = workdir or _stream_workdir(spark, "history_merge", root)
     return history_stream_merge(spark, root, f"{base}/table", f"{base}/checkpoint")
 
 
@@ -302,7 +304,7 @@ def run_feed_stream_standings(spark: SparkSession, root: str, workdir: str | Non
     """Keep group standings current while feed snapshots arrive as a stream."""
     from matchlens.streaming.feed_standings import feed_stream_standings
     m = Marts(spark, root)
-    base = workdir or _stream_workdir(spark, "feed_standings")
+    base = workdir or _stream_workdir(spark, "feed_standings", root)
     return feed_stream_standings(spark, root, m.inputs.name_aliases, m.roster, base)
 
 

@@ -118,7 +118,7 @@ LAB_VIEWS = {
         "SELECT * FROM experiments.model_ablation_summary ORDER BY evaluation_scope, comparison_label",
     "experiments.vw_model_component_weights": "SELECT * FROM experiments.model_component_weights",
     "experiments.vw_worldcup_model_results":
-        "SELECT * FROM experiments.model_match_predictions WHERE data_source = 'worldcup_2026'",
+        "SELECT * FROM experiments.model_match_details WHERE data_source = 'worldcup_2026'",
 }
 
 
@@ -126,25 +126,23 @@ def model_lab_run(spark: SparkSession, root: str, store: LayerStore | None = Non
     """Backtest every candidate model; publish leaderboard and ablation results; return the summary.
 
     The strength, goal-profile and clean-match tables are (re)written from
-    `root` first and must have rows, else the run fails before any lab write.
+    `root` first; if one of them would have no rows, the run fails before any write.
     """
     store = store or LayerStore(spark)
     m = Marts(spark, root)
     deps = {"mart.team_strength_score": m.team_strength_score, "mart.team_goal_profile": m.team_goal_profile,
             "staging.matches_clean": m.matches_clean}
-    tables = {}
-    for name, build in deps.items():
-        tables[name] = store.overwrite(build, name)
-    empty = [name for name, df in tables.items() if df.isEmpty()]
+    empty = [name for name, df in deps.items() if df.isEmpty()]
     if empty:
         raise RuntimeError(f"model lab dependencies are empty: {', '.join(empty)}")
+    tables = {name: store.overwrite(df, name) for name, df in deps.items()}
     w = store.overwrite
     candidates = w(backtest.model_candidates(m.inputs.lab_models), "experiments.model_candidates")
     matches = backtest.require_rows(
         backtest.backtest_matches(tables["staging.matches_clean"], tables["mart.team_strength_score"],
                                   tables["mart.team_goal_profile"]), "backtest_matches")
-    predictions = store.evolve(backtest.model_match_predictions(matches, candidates),
-                               "experiments.model_match_predictions")
+    predictions = store.evolve(backtest.model_match_predictions(matches, candidates), "experiments.model_match_details")
+    w(predictions.select(*backtest.PREDICTION_COLUMNS), "experiments.model_match_predictions")
     summary = store.evolve(backtest.model_evaluation_summary(predictions), "experiments.model_evaluation_summary")
     store.evolve(backtest.model_ablation_summary(summary, m.inputs.lab_models), "experiments.model_ablation_summary")
     w(backtest.model_leaderboard(summary, candidates), "experiments.model_leaderboard")

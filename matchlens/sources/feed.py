@@ -110,11 +110,13 @@ def export_feed_csv(feed: DataFrame, path: str) -> None:
     (feed_csv_frame(feed).write.mode("overwrite")
      .option("header", True).option("encoding", "UTF-8")
      .option("emptyValue", '""').option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_feed_csv(spark, path: str) -> DataFrame:
+    """Read an export back; only an unquoted empty field is NULL, a quoted one is empty text."""
     return (spark.read.schema(FEED_CSV_SCHEMA)
             .option("header", True).option("encoding", "UTF-8")
-            .option("emptyValue", "").option("nullValue", "")
+            .option("emptyValue", "").option("nullValue", "\u0001")
             .csv(path))

@@ -54,8 +54,9 @@ class LayerStore:
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
         """Replace the rows of layer table `layer.table`, creating it on first use.
 
-        Columns are aligned by name, and the new rows are materialised before
-        the table is touched, so a table can be rewritten from its own rows.
+        Columns are matched by name and must be the table's own; `evolve` adds new
+        ones.  The new rows are materialised before the table is touched, so a
+        table can be rewritten from its own rows.
         """
         layer, _ = name.split(".", 1)
         self._ensure_layer(layer)
@@ -66,9 +67,9 @@ class LayerStore:
             self.spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet LOCATION '{path}'")
             return self.spark.table(name)
         target = self.spark.table(name)
-        aligned = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)
-                              for c in target.columns])
-        staged = aligned.checkpoint(eager=True)
+        if set(df.columns) != set(target.columns):
+            raise ValueError(f"columns of {name} differ: {sorted(set(df.columns) ^ set(target.columns))}")
+        staged = df.select(*target.columns).checkpoint(eager=True)
         staged.write.insertInto(name, overwrite=True)
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
@@ -77,7 +78,8 @@ class LayerStore:
         """Add the columns `df` has and the table lacks, then overwrite its rows.
 
         Existing columns are never dropped or retyped; a column of `df` whose
-        type differs from the table's is cast to the table's type.
+        type differs from the table's is cast to the table's type, and columns that
+        only the table has are filled with NULL.
         """
         if self.exists(name):
             target: StructType = self.spark.table(name).schema
@@ -89,7 +91,8 @@ class LayerStore:
                 self.spark.catalog.refreshTable(name)
             typed = df.select(*[F.col(f.name).cast(target[f.name].dataType).alias(f.name) if f.name in known
                                 else F.col(f.name) for f in df.schema.fields])
-            return self.overwrite(typed, name)
+            missing = [f for f in self.spark.table(name).schema.fields if f.name not in df.columns]
+            return self.overwrite(typed.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing}), name)
         return self.overwrite(df, name)
 
 

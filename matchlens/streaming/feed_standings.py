@@ -70,10 +70,10 @@ def feed_stream_standings(spark: SparkSession, source_dir: str, aliases: DataFra
     as the batch standings do.
     """
     paths = {k: f"{workdir.rstrip('/')}/{k}" for k in ("state", "standings", "quarantine", "checkpoint")}
-    reader = spark.readStream.schema(FEED_PAYLOADS_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(FEED_PAYLOADS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(source_dir).writeStream
+    query = (reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}").writeStream
              .foreachBatch(lambda batch, epoch: apply_batch(spark, batch, epoch, aliases, roster, paths, buckets))
              .option("checkpointLocation", paths["checkpoint"])
              .trigger(availableNow=True)

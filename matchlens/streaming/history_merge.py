@@ -47,8 +47,7 @@ def _read_target(spark: SparkSession, target: str) -> DataFrame | None:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert one batch of deliveries into the bucketed target table."""
-    window = batch.filter(F.col("date").between(F.lit(HISTORY_START), F.lit(HISTORY_END)))
-    incoming = reduce_deliveries(window.withColumnRenamed("date", "match_date")).withColumn(
+    incoming = reduce_deliveries(batch.withColumnRenamed("date", "match_date")).withColumn(
         "bucket", _bucket("match_id", buckets))
     touched = incoming.select("bucket").distinct()
     stored = _read_target(spark, target)
@@ -64,11 +63,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int
 def history_stream_merge(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                          file_glob: str = "match_results*.parquet", buckets: int = DEFAULT_BUCKETS,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every delivery file of source_dir matching file_glob into the keyed table; return it."""
-    reader = spark.readStream.schema(MATCH_RESULTS_SCHEMA).option("pathGlobFilter", file_glob)
+    """Consume every delivery of the tables of source_dir that match file_glob; return the study window's rows.
+
+    A table may be one file or a folder of part files.  The keyed table holds every
+    match, so a delivery that moves a match out of the window takes effect as well.
+    """
+    reader = spark.readStream.schema(MATCH_RESULTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    deliveries = reader.parquet(source_dir)
+    deliveries = reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
     query = (deliveries.writeStream
              .foreachBatch(lambda batch, _epoch: merge_batch(spark, batch, target, buckets))
              .option("checkpointLocation", checkpoint)
@@ -80,4 +83,4 @@ def history_stream_merge(spark: SparkSession, source_dir: str, target: str, chec
         return spark.createDataFrame([], "match_id bigint, pool_id bigint, match_date date, home_team string, "
                                          "away_team string, home_score int, away_score int, tournament string, "
                                          "loaded_at timestamp_ntz")
-    return stored.select(*MERGED_COLUMNS)
+    return stored.filter(F.col("match_date").between(F.lit(HISTORY_START), F.lit(HISTORY_END))).select(*MERGED_COLUMNS)
