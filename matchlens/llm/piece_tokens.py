@@ -31,7 +31,7 @@ _UNITS = re.compile(f"{MARK}+[^{MARK}]*")
 class PieceTokenizer:
     """Encoder and decoder of one vocabulary, given the bytes of its model file."""
 
-    def __init__(self, model: bytes, cached_units: int = 300_000):
+    def __init__(self, model: bytes, cached_units: int = 1_000_000):
         self.library = lib = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [lib.id_to_piece(i) for i in range(lib.get_piece_size())]
         special = {i for i in range(len(pieces)) if lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i)}
