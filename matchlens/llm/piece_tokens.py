@@ -13,18 +13,22 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import repeat
 from operator import add
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from matchlens.llm.corpus import map_texts
 
 MARK = "▁"
-SHORT = 40  # symbols up to which scanning the agenda beats a heap
-NO_PIECE = 1 << 40
+SHORT = 40  # symbols up to which units are merged side by side
+ROOM = 64  # rows an agenda entry can tell apart; more than SHORT
+NO_PIECE = 1 << 24  # rank of a pair that is no piece
+NO_PAIR = np.iinfo(np.int64).max
+NO_SYMBOL = -1
 _UNITS = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -44,34 +48,26 @@ class PieceTokenizer:
         self.content = [b"" if i in special else piece.replace(MARK, " ").encode() for i, piece in enumerate(pieces)]
         for b, i in enumerate(self.byte_ids):
             self.content[i] = bytes([b])
+        # Characters of one id: pieces, and single bytes such as the line feed that occur in no piece.
+        in_pieces = set().union(*self.ids)
+        self.known = {char: i for char, i in zip(map(chr, range(128)), self.byte_ids) if char not in in_pieces}
+        self.known |= {piece: i for piece, i in self.ids.items() if len(piece) == 1}
+        self.char_ids = np.full(0x110000, NO_SYMBOL, np.int32)
+        self.char_ids[list(map(ord, self.known))] = list(self.known.values())
+        self.rank_of = np.full(len(pieces) + 1, NO_PIECE, np.int32)
+        for piece, i in self.ids.items():
+            self.rank_of[i] = self.ranks[piece]
+        self.pair_keys, self.pair_ids = self._pairs()
+        self.decimals = list(map(str, range(len(pieces))))
         self.cached_units = cached_units
         self.ids_text: dict[str, str] = {}
         self.decoded: dict[str, str] = {}
 
     def merge(self, unit: str) -> list[int]:
-        """Ids of one unit, by merging the best-scored adjacent pair until no pair is a piece."""
-        symbols = self._merge_short(unit) if len(unit) <= SHORT else self._merge_long(unit)
-        try:
-            return list(map(self.ids.__getitem__, symbols))
-        except KeyError:
-            return [i for s in symbols for i in ([self.ids[s]] if s in self.ids else map(self.byte_ids.__getitem__, s.encode()))]
-
-    def _merge_short(self, unit: str) -> list[str]:
-        """The agenda as a plain list beside the symbols; its least rank is found by scanning."""
-        rank, symbols = self.ranks.get, list(unit)
-        agenda = list(map(rank, map(add, symbols, symbols[1:]), repeat(NO_PIECE)))
-        while agenda and (best := min(agenda)) < NO_PIECE:
-            i = agenda.index(best)
-            merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
-            del agenda[i]
-            if i < len(agenda):
-                agenda[i] = rank(merged + symbols[i + 1], NO_PIECE)
-            if i:
-                agenda[i - 1] = rank(symbols[i - 1] + merged, NO_PIECE)
-        return symbols
-
-    def _merge_long(self, unit: str) -> list[str]:
-        """The agenda as a heap, so that time stays near-linear in a run of any length."""
+        """Ids of one unit, by merging the best-scored adjacent pair until no pair is a piece.
+
+        The agenda is a heap, so that time stays near-linear in a run of any length.
+        """
         ranks, symbols = self.ranks, list(unit)
         n = len(symbols)
         left, right = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -93,15 +89,76 @@ class PieceTokenizer:
             h = left[i]
             if h >= 0 and (before := ranks.get(symbols[h] + pair)) is not None:
                 heappush(agenda, before * n + h)
-        return list(filter(None, symbols))
+        return [i for s in filter(None, symbols)
+                for i in ([self.ids[s]] if s in self.ids else map(self.byte_ids.__getitem__, s.encode()))]
+
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys (left id * vocabulary size + right id) of all pairs that form a piece, and the pieces' ids."""
+        ids, size = self.ids, len(self.content)
+        pairs = {ids[piece[:cut]] * size + ids[piece[cut:]]: i for piece, i in ids.items()
+                 for cut in range(1, len(piece)) if piece[:cut] in ids and piece[cut:] in ids}
+        keys = np.fromiter(pairs, np.int64, len(pairs))
+        order = np.argsort(keys)
+        # The last key, above all others, stands for every pair that is no piece.
+        return np.append(keys[order], NO_PAIR), np.append(np.fromiter(pairs.values(), np.int32, len(pairs))[order], size)
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Id of the piece that each pair of ids forms; the vocabulary's size where there is none."""
+        wanted = left.astype(np.int64) * len(self.content) + right
+        at = np.searchsorted(self.pair_keys, wanted)
+        return np.where(self.pair_keys[at] == wanted, self.pair_ids[at], len(self.content))
+
+    def merge_short(self, units: list[str]) -> list[list[int]]:
+        """Ids of many units of at most SHORT symbols, all with an id of their own, merged side by side.
+
+        Column u of the tables belongs to unit u and row i to its i-th symbol.  The
+        agenda holds rank * ROOM + row for the pair that starts there, so a column's
+        least entry is its best pair, leftmost among equals.  In every round each unit
+        merges that pair; the row behind the last symbol closes the ring of neighbours.
+        """
+        n, none = len(units), len(self.content)
+        lengths = np.fromiter(map(len, units), np.int64, n)
+        end = int(lengths.max(initial=0))
+        symbols = np.full((end + 1, n), NO_SYMBOL, np.int32)
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
+        unit = np.repeat(np.arange(n), lengths)
+        symbols[np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths), unit] = self.char_ids[codes]
+        after = np.repeat(np.arange(1, end + 2, dtype=np.int32)[:, None], n, 1)
+        before = after - 2
+        before[0], after[end] = end, 0
+        pieces = np.full((end + 1, n), none, np.int32)  # what the pair that starts here forms
+        i, u = np.nonzero((symbols[:-1] >= 0) & (symbols[1:] >= 0))
+        pieces[i, u] = self._joined(symbols[i, u], symbols[i + 1, u])
+        agenda = self.rank_of[pieces] * ROOM + np.arange(end + 1, dtype=np.int32)[:, None]
+        while True:
+            best = agenda.min(0)
+            u = np.flatnonzero(best < NO_PIECE * ROOM)
+            if not len(u):
+                break
+            i = best[u] % ROOM
+            j = after[i, u]
+            k, h, merged = after[j, u], before[i, u], pieces[i, u]
+            symbols[i, u], symbols[j, u] = merged, NO_SYMBOL
+            after[i, u], before[k, u] = k, i
+            agenda[j, u] = NO_PIECE * ROOM
+            for row, left, right in ((i, merged, symbols[k, u]), (h, symbols[h, u], merged)):
+                formed = np.where((left >= 0) & (right >= 0), self._joined(left, right), none)
+                pieces[row, u] = formed
+                agenda[row, u] = self.rank_of[formed] * ROOM + row
+        kept = symbols.T >= 0
+        flat, ends = symbols.T[kept].tolist(), np.cumsum(kept.sum(1)).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
     def learn(self, new: list[str]) -> None:
         """Encode units not met before and check them against the library."""
-        for unit, checked in zip(new, self.library.encode([u[1:].replace(MARK, " ") for u in new]), strict=True):
-            ids = self.merge(unit)
+        short = [unit for unit in new if len(unit) <= SHORT and self.known.keys() >= set(unit)]
+        rest = list(set(new).difference(short))
+        new, found = short + rest, [*self.merge_short(short), *map(self.merge, rest)]
+        checked_ids = self.library.encode([u[1:].replace(MARK, " ") for u in new], num_threads=1)
+        for unit, ids, checked in zip(new, found, checked_ids, strict=True):
             if ids != checked and len(unit) > 1:
                 raise ValueError(f"{unit!r} encodes to {ids}, but to {checked} in the library")
-            self.ids_text[unit] = ",".join(map(str, ids))
+            self.ids_text[unit] = ",".join(map(self.decimals.__getitem__, ids))
             self.decoded[unit] = b"".join(map(self.content.__getitem__, ids)).decode(errors="replace")
 
     def units(self, text: str) -> list[str]:
@@ -127,6 +184,12 @@ class PieceTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(model: bytes) -> PieceTokenizer:
+    """The tokenizer of a Python worker, kept with its learned units for the worker's later tasks."""
+    return PieceTokenizer(model)
+
+
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -143,7 +206,7 @@ def round_trip(docs: DataFrame, model_file: str, id_column: str = "doc_id", text
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def setup():
-        tokenizer = PieceTokenizer(model.value)
+        tokenizer = _tokenizer(model.value)
 
         def work(ids, texts):
             encoded = tokenizer.encode_batch(texts)
