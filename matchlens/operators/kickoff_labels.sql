@@ -28,10 +28,10 @@ WITH valid_payloads AS (
            strftime(match_date, '%Y-%m-%d') || '|' || team1 || '|' || team2 AS match_key
     FROM feed
 ), venues AS (
-    -- a repeated venue key keeps its smallest (stadium, city, host_country, offset) row
+    -- a repeated venue key keeps its first (stadium, city, host_country, offset) row, NULL last
     SELECT * FROM match_venues
     QUALIFY row_number() OVER (PARTITION BY pool_id, match_key
-        ORDER BY stadium NULLS FIRST, city NULLS FIRST, host_country NULLS FIRST, offset_hours NULLS FIRST) = 1
+        ORDER BY stadium NULLS LAST, city NULLS LAST, host_country NULLS LAST, offset_hours NULLS LAST) = 1
 ), joined AS (
     SELECT k.*, v.stadium, v.city, v.host_country, v.offset_hours
     FROM keyed k LEFT JOIN venues v ON v.pool_id = k.pool_id AND v.match_key = k.match_key

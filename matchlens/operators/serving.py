@@ -15,6 +15,8 @@ TO_BE_DEFINED = "A definir"
 NEXT_AS_OF = dt.date(2026, 7, 1)
 NEXT_COUNT = 2
 MATCHES_PER_ROUND = 2
+SCORE_COLUMNS = ("most_likely_score", "top_2_score", "top_3_score", "top_4_score", "top_5_score")
+MARKET_COLUMNS = ("btts_prob", "over_1_5_prob", "over_2_5_prob", "over_3_5_prob", "under_2_5_prob")
 FLAG_URL_PREFIX = "https://flagcdn.com/w320/"
 FLAG_URL_SUFFIX = ".png"
 
@@ -36,10 +38,11 @@ def match_label(home: Column, away: Column) -> Column:
 
 
 def _venues(venues: DataFrame) -> DataFrame:
-    """One venue per (pool, match key) so the join cannot multiply feed rows."""
-    return (venues.groupBy("pool_id", "match_key")
-            .agg(F.min(F.struct("stadium", "city", "host_country", "offset_hours")).alias("_v"))
-            .select("pool_id", "match_key", "_v.*"))
+    """One venue per (pool, match key), the first in order with NULL last, so the join cannot multiply feed rows."""
+    fields = ("stadium", "city", "host_country", "offset_hours")
+    order = F.struct(*(part for f in fields for part in (F.col(f).isNull().alias(f"no_{f}"), F.col(f))))
+    return (venues.groupBy("pool_id", "match_key").agg(F.min(order).alias("_v"))
+            .select("pool_id", "match_key", *(f"_v.{f}" for f in fields)))
 
 
 def kickoff_labels(feed: DataFrame, venues: DataFrame) -> DataFrame:
@@ -111,8 +114,9 @@ def match_center(feed: DataFrame, aliases: DataFrame, roster: DataFrame, venues:
     """One wide row per feed match for the dashboard.
 
     Keys, labels, status and goals; group and round; kickoff and venue; flags
-    and display names; both sides' strength; and, for upcoming fixtures, the
-    forecast probabilities, xG and scorelines with percentage columns.
+    and display names; both sides' world rank, Elo and strength; and, for upcoming
+    fixtures, the forecast probabilities, xG, five likeliest scorelines and goal
+    markets with percentage columns.
     Forecasts join on (pool, match number), so two fixtures on the same day
     between the same teams cannot swap forecasts.
     """
@@ -122,13 +126,15 @@ def match_center(feed: DataFrame, aliases: DataFrame, roster: DataFrame, venues:
     teams = roster.select("pool_id", "team_name", "team_name_pt", "iso2")
     home = teams.withColumnsRenamed({"team_name": "home_team", "team_name_pt": "_home_pt", "iso2": "_home_iso2"})
     away = teams.withColumnsRenamed({"team_name": "away_team", "team_name_pt": "_away_pt", "iso2": "_away_iso2"})
-    side = strength.select("pool_id", "team_name", "team_strength_score")
-    home_s = side.withColumnsRenamed({"team_name": "home_team", "team_strength_score": "home_strength_score"})
-    away_s = side.withColumnsRenamed({"team_name": "away_team", "team_strength_score": "away_strength_score"})
+    ratings = {"fifa_rank": "fifa_rank", "elo_rating": "elo_rating", "team_strength_score": "strength_score"}
+    home_s, away_s = (strength.select("pool_id", F.col("team_name").alias(f"{side}_team"),
+                                      *(F.col(c).alias(f"{side}_{name}") for c, name in ratings.items()))
+                      for side in ("home", "away"))
+    scorelines = [c for name in SCORE_COLUMNS for c in (name, f"{name}_prob")]
     forecast = scores.select(
         "pool_id", "match_no", "home_win_prob", "draw_prob", "away_win_prob", "favorite_team",
         "prediction_confidence", "home_xg", "away_xg", "total_xg", "match_balance_index",
-        "most_likely_score", "most_likely_score_prob", "btts_prob", "over_2_5_prob", "under_2_5_prob")
+        *scorelines, *MARKET_COLUMNS)
     df = (base.join(rounds, ["pool_id", "match_no"], "left")
           .join(kick, ["pool_id", "match_no"], "left")
           .join(home, ["pool_id", "home_team"], "left")
@@ -138,6 +144,7 @@ def match_center(feed: DataFrame, aliases: DataFrame, roster: DataFrame, venues:
           .join(forecast, ["pool_id", "match_no"], "left"))
     home_pt = F.coalesce("_home_pt", "team1")
     away_pt = F.coalesce("_away_pt", "team2")
+    country = host_country_display(F.col("host_country"))
 
     def flag(iso2):
         return F.concat(F.lit(FLAG_URL_PREFIX), F.col(iso2), F.lit(FLAG_URL_SUFFIX))
@@ -152,19 +159,17 @@ def match_center(feed: DataFrame, aliases: DataFrame, roster: DataFrame, venues:
         "group_name", F.concat(F.lit("Grupo "), F.col("group_name")).alias("group_label"),
         "round_number", "round_label",
         "kickoff_date_label", "kickoff_time_label", "kickoff_label",
-        "stadium", "city", host_country_display(F.col("host_country")).alias("host_country"), "offset_hours",
+        "stadium", "city", country.alias("host_country"),
+        F.concat("city", F.lit(", "), country).alias("city_country_label"), "offset_hours",
         flag("_home_iso2").alias("home_flag_url"), flag("_away_iso2").alias("away_flag_url"),
-        "home_strength_score", "away_strength_score",
+        *(f"{side}_{name}" for name in ratings.values() for side in ("home", "away")),
         "home_win_prob", "draw_prob", "away_win_prob",
         pct(F.col("home_win_prob")).alias("home_win_pct"),
         pct(F.col("draw_prob")).alias("draw_pct"),
         pct(F.col("away_win_prob")).alias("away_win_pct"),
         "favorite_team", "prediction_confidence", "home_xg", "away_xg", "total_xg", "match_balance_index",
-        "most_likely_score", "most_likely_score_prob",
-        pct(F.col("most_likely_score_prob")).alias("most_likely_score_pct"),
-        pct(F.col("btts_prob")).alias("btts_pct"),
-        pct(F.col("over_2_5_prob")).alias("over_2_5_pct"),
-        pct(F.col("under_2_5_prob")).alias("under_2_5_pct"),
+        *scorelines, pct(F.col("most_likely_score_prob")).alias("most_likely_score_pct"),
+        *MARKET_COLUMNS, *(pct(F.col(c)).alias(c.replace("_prob", "_pct")) for c in MARKET_COLUMNS),
         (F.col("status") == SCHEDULED).alias("is_scheduled"),
     )
 
@@ -184,9 +189,6 @@ def next_matches(feed: DataFrame, scores: DataFrame, as_of: dt.date = NEXT_AS_OF
                     "draw_prob", "away_win_prob", "home_xg", "away_xg", "most_likely_score"))
 
 
-SCORE_COLUMNS = ("most_likely_score", "top_2_score", "top_3_score", "top_4_score", "top_5_score")
-
-
 def next_match_scorelines(next_rows: DataFrame, scores: DataFrame) -> DataFrame:
     """The five most likely scorelines of each next match as rows with percentages."""
     ranked = F.array(*[F.struct(F.lit(i + 1).alias("score_rank"), F.col(c).alias("score"),

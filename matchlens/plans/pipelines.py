@@ -30,7 +30,10 @@ DAILY_INPUTS = ("match_results", "feed_payloads", "name_aliases", "team_roster",
 DAILY_REQUIRE_ROWS = ("match_results", "feed_payloads", "team_roster")
 
 SERVING_VIEWS = {
+    "mart.vw_match_center": "SELECT * FROM mart.match_center",
     "mart.vw_next_match": "SELECT * FROM mart.next_matches",
+    "mart.vw_next_match_score_probabilities": "SELECT * FROM mart.next_match_scorelines",
+    "mart.vw_team_power_ranking": "SELECT * FROM mart.team_power_ranking",
     "mart.vw_group_standings": "SELECT * FROM mart.group_standings",
     "mart.vw_score_probabilities": "SELECT * FROM mart.score_probabilities",
     "mart.vw_future_match_predictions": "SELECT * FROM mart.future_match_predictions",
@@ -71,7 +74,11 @@ def daily_forecast_run(spark: SparkSession, root: str, as_of: dt.date = serving.
                "mart.future_match_predictions")
     scores = w(predict.score_probabilities(future), "mart.score_probabilities")
     w(standings.group_standings(feed, aliases, m.roster), "mart.group_standings")
-    w(serving.next_matches(feed, scores, as_of), "mart.next_matches")
+    upcoming = w(serving.next_matches(feed, scores, as_of), "mart.next_matches")
+    w(serving.next_match_scorelines(upcoming, scores), "mart.next_match_scorelines")
+    w(serving.match_center(feed, aliases, m.roster, m.inputs.match_venues, strength, scores), "mart.match_center")
+    w(serving.team_power_ranking(strength, m.roster, m.team_market_value, m.team_country_indicators, m.team_hdi,
+                                 m.team_environment_profile), "mart.team_power_ranking")
     publish_views(spark, SERVING_VIEWS)
     return scores.select("pool_id", "match_no", "match_date", "home_team", "away_team", "home_win_prob",
                          "draw_prob", "away_win_prob", "home_xg", "away_xg", "most_likely_score", "btts_prob",
@@ -182,15 +189,19 @@ def table_schema_evolve(spark: SparkSession, root: str, store: LayerStore | None
 
 
 def publish_serving_views(spark: SparkSession, root: str, store: LayerStore | None = None) -> DataFrame:
-    """Write the serving tables, recreate their views and list the published views with row counts."""
+    """Write the serving and model-lab tables, recreate their views and list these with row counts."""
     store = store or LayerStore(spark)
+    model_lab_run(spark, root, store)
     m = Marts(spark, root)
     store.overwrite(m.team_strength_score, "mart.team_strength_score")
     store.overwrite(m.group_standings, "mart.group_standings")
     store.overwrite(m.future_match_predictions, "mart.future_match_predictions")
     store.overwrite(m.score_probabilities, "mart.score_probabilities")
     store.overwrite(m.next_matches, "mart.next_matches")
-    names = publish_views(spark, SERVING_VIEWS)
+    store.overwrite(m.next_match_scorelines, "mart.next_match_scorelines")
+    store.overwrite(m.match_center, "mart.match_center")
+    store.overwrite(m.team_power_ranking, "mart.team_power_ranking")
+    names = publish_views(spark, SERVING_VIEWS | LAB_VIEWS)
     counts = None
     for name in names:
         part = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
