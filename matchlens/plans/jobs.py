@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from matchlens.operators import backtest, quality
 from matchlens.plans.marts import Marts
 from matchlens.sources import feed as feed_source
+from matchlens.sources.gazetteer import gazetteer_load
 from matchlens.sources.html import html_table_rows
 from matchlens.sources.sinks import LayerStore, shared_dir
 from matchlens.tables import Inputs
@@ -57,6 +58,14 @@ def run_roster_load(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, m.roster, "raw.tournament_teams")
 
 
+def run_gazetteer_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all places of the landed archives; keep unusable archives and lines apart."""
+    load = gazetteer_load(Inputs(spark, root).table("gazetteer_archives"))
+    _write(spark, load.bad_archives, "raw.gazetteer_archive_quarantine")
+    _write(spark, load.bad_lines, "raw.gazetteer_line_quarantine")
+    return _write(spark, load.places, "raw.gazetteer_places")
+
+
 def run_hdi_load(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, Marts(spark, root).hdi_raw, "raw.hdi_indicators")
 
