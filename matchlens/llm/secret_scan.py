@@ -2,8 +2,9 @@
 
 Two character Markov models, one of random strings and one of ordinary words and
 identifiers, give each long token a log-likelihood ratio; tokens that look more
-like random strings than any ordinary sample are reported beside the matches of
-the fixed patterns.
+like random strings than nearly all ordinary samples are reported beside the
+matches of the fixed patterns.  Texts hold keys that no pattern knows, so strings
+that a first model, made from short words, takes for random are no ordinary samples.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+MIN_LENGTH = 16  # of a reported random-looking token
+_TOKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_LENGTH},}}")
 _ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODES = np.full(128, 0, np.int64)
@@ -58,12 +60,38 @@ class SecretModel:
         codes = _CODES[np.frombuffer(token.encode("ascii"), np.uint8)]
         return float(self.ratio[codes[:-1], codes[1:]].mean())
 
+    def is_random(self, token: str) -> bool:
+        """Whether a token looks random; rules and other repeated signs have too few characters for that."""
+        return len(set(token)) >= 6 and self.score(token) > self.threshold
+
+
+def _identifiers(words: list[str], draw: np.random.Generator, count: int = 20_000) -> list[str]:
+    """Names, paths and numbers as programs and addresses have them, made of a corpus's own words."""
+    out = ["-".join(str(n) for n in draw.integers(0, 10 ** draw.integers(1, 9, 3))) for _ in range(count // 20)]
+    if words:
+        joints, cases = ("", "_", "-", "/", "="), (str.lower, str.upper, str.title)
+        for i, (first, second) in enumerate(draw.integers(0, len(words), (count, 2))):
+            case = cases[i % 3]
+            out.append(case(words[first]) + joints[i % 5] + case(words[second]))
+    return out
+
 
 def fit(random_strings: list[str], ordinary: list[str]) -> SecretModel:
-    """Train both models; the threshold lies above every long ordinary sample and at least at 0.3."""
-    model = SecretModel(_transitions(random_strings) - _transitions(ordinary), 0.3)
-    highest = max((model.score(s) for s in ordinary if len(s) >= 12), default=0.0)
-    return SecretModel(model.ratio, max(0.3, highest + 0.1))
+    """Train both models on samples of which the ordinary ones may hold some random strings.
+
+    A first model knows only words too short to be reported.  Ordinary samples that
+    it scores like the random ones are left out of the second.  The threshold lies
+    above 999 in 1,000 of the long samples that stay, and at least at 0.3.
+    """
+    draw = np.random.default_rng(12)
+    short = [s for s in ordinary if len(s) < MIN_LENGTH]
+    made, chance = _identifiers([s for s in short if s.isalpha()], draw), _transitions(random_strings)
+    first = SecretModel(chance - _transitions(short + made), 0.0)
+    usual = float(np.quantile([first.score(s) for s in random_strings if len(s) > 1] or [0.3], 0.02))
+    clean = [s for s in ordinary if len(s) < 8 or first.score(s) < usual]
+    model = SecretModel(chance - _transitions(clean + made), 0.3)
+    scores = [model.score(s) for s in clean + made if len(s) >= MIN_LENGTH]
+    return SecretModel(model.ratio, max(0.3, float(np.quantile(scores or [0.0], 0.999))))
 
 
 def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_rows: int = 4_000,
@@ -71,11 +99,12 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """Learn from labelled strings of a bounded sample of documents.
 
     Values that a fixed pattern matches are labelled random, other strings of the
-    same characters ordinary.  About `sample_rows` documents of at most
-    `sample_chars` characters are read, chosen by a hash of the id.  Random strings
-    drawn from three alphabets are added, so a corpus without secrets will do.
+    same characters ordinary unless they look random (see fit).  The first
+    `sample_chars` characters of about `sample_rows` documents are read, chosen by
+    a hash of the id.  Random strings drawn from three alphabets are added, so a
+    corpus without secrets will do.
     """
-    rows = docs.where(F.length(text_column).between(1, sample_chars))
+    rows = docs.where(F.length(text_column) > 0).select(id_column, F.substring(text_column, 1, sample_chars).alias(text_column))
     sample = sampled(rows, id_column, sample_rows, rows.count())
 
     def setup():
@@ -116,7 +145,7 @@ def scan(docs: DataFrame, model: SecretModel, id_column: str = "doc_id", text_co
             out = {name: [] for name in (id_column, *(f"n_{kind}" for kind in KINDS), "base_sha256", "spans")}
             for doc, text in zip(ids, texts, strict=True):
                 base = base_spans(text)
-                more = [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text) if own.score(m[0]) > own.threshold]
+                more = [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text) if own.is_random(m[0])]
                 more = [s for s in more if not any(s[0] < b[2] and b[0] < s[2] for b in base)] if base else more
                 written = [",".join(f"{KINDS[k]}:{start}:{end}" for start, k, end in spans)
                            for spans in (base, sorted(base + more))]

@@ -137,6 +137,17 @@ def test_secrets_are_found(spark, docs):
     assert got[2].spans == got[3].spans == ""
 
 
+def test_keys_in_the_training_texts_are_found(spark):
+    draw = random.Random(6)
+    keys = ["".join(draw.choices(secret_scan.ALPHABET[:62], k=32)) for _ in range(200)]  # made up for the test
+    words = ["".join(draw.choices(SYLLABLES, k=draw.randint(2, 9))) for _ in range(3000)]
+    rows = [(i, " ".join([*draw.choices(words, k=40), key, "=" * 30, *draw.choices(words, k=40)])) for i, key in enumerate(keys)]
+    table = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: r.spans for r in secret_scan.scan(table, secret_scan.train(table)).collect()}
+    right = sum(got[i] == f"random:{text.index(keys[i])}:{text.index(keys[i]) + 32}" for i, text in rows)
+    assert right >= 198
+
+
 def test_classifiers_learn(spark):
     draw = random.Random(3)
     rows = []
