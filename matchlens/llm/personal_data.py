@@ -1,23 +1,26 @@
 """Personal data in texts, found and redacted with DataFrame expressions only.
 
 Fixed patterns with their checks find e-mail and IP addresses, card numbers and
-international phone numbers.  Beside them, a generous pattern proposes number-like
-runs and the parts of them that remain without their first groups, overlapping as
-they are.  Boosted trees judge each proposal by its format and its surroundings;
-a threshold calibrated on samples selects those that are reported as well.
+international phone numbers.  Beside them, neighbouring groups of digits in
+number-like runs are proposed, overlapping as they are.  Boosted trees judge each
+proposal by its format and its surroundings.  They learn from labelled examples:
+phone and card numbers as people write them without the fixed patterns' marks,
+among dates, amounts, order numbers and the like.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm.corpus import sampled, store
+from matchlens.llm.corpus import store
 
 KINDS = ("email", "ip", "card", "phone")
 # Possessive quantifiers and look-behinds keep matching linear in long runs; the matches are the plain patterns' own.
@@ -30,7 +33,20 @@ PATTERNS = (
 _NUMBER_LIKE = r"(?<![A-Za-z0-9])[+(]?[0-9]++(?:[().\x20/-]{1,3}+[0-9]++)*+"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
-MIN_DIGITS, MAX_DIGITS = 7, 19
+MIN_DIGITS, MAX_DIGITS, MAX_GROUPS = 7, 19, 7
+
+# Formats of the examples: # is any digit, % one that makes the card checksum right, ! one that makes it wrong.
+_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "(###) ### ####", "1-###-###-####", "0### ######",
+           "0###/######", "0## ########", "0# ## ## ## ##", "0#.##.##.##.##", "0##-###-####", "(0##) #### ####", "### ## ## ##",
+           "0049 ### #######", "001 ### ### ####", "0#### ######")
+_CARDS = ("####.####.####.###%", "####/####/####/###%", "####.######.####%")
+_PHONES_IF_NAMED = ("###-####", "### ####", "##########", "0#########")
+_OTHERS = ("20##-1#-2#", "1#.0#.20##", "0#/1#/19##", "20##-0#-1# 1#", "19##-20##", "19## 19## 20##", "# ### ###", "#.###.###", "## ### ###",
+           "##.###.###", "########", "##########", "####-#####", "###-#######-#######", "978-#-##-######-#", "####.####.####.###!",
+           "##.#### ##.####", "10.##.#.####", "20##/######", "# # # # # # # #", "#-# #-# #-# #-#", "##### #####", "################",
+           "### ### ### ###", "20##0#1#-####", "##-##-##-##")
+_NAMED, _PHONE_WORDS = ("tel ", "phone: ", "call ", "fax ", "Mobil ", "Tel.: "), "tel|phone|call|fax|mobil|card"
+_COUNTED, _COUNT_WORDS = ("order ", "invoice ", "no. ", "ref ", "ISBN ", "id "), r"order|invoice|\bn[or]\b|ref|isbn|\bid\b"
 
 
 def _digits(text: Column) -> Column:
@@ -87,24 +103,44 @@ def _with_spans(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def _proposals(text: Column, runs: Column) -> Column:
-    """Every run, and what is left of it without its first one or two groups of digits."""
-    def cut(run: Column, groups: int) -> Column:
-        rest = F.regexp_replace(run["match"], rf"^(?:[^0-9]*[0-9]+){{{groups}}}[^0-9(]*", "") if groups else run["match"]
-        return F.struct((run["end"] - F.length(rest)).alias("start"), run["end"].alias("end"), rest.alias("match"))
-    several = F.flatten(F.transform(runs, lambda run: F.array(*(cut(run, groups) for groups in range(3)))))
-    enough = F.filter(several, lambda p: F.length(_digits(p["match"])).between(MIN_DIGITS, MAX_DIGITS))
-    return F.transform(enough, lambda p: F.struct(
-        p["start"].alias("start"), p["end"].alias("end"), _features(text, p).alias("features")))
-
-
-def _features(text: Column, span: Column) -> Column:
-    """Format of a proposal (digits, groups, signs, checksum) and what stands before it."""
-    match, digits = span["match"], _digits(span["match"])
+    """For every run, its sequences of up to MAX_GROUPS neighbouring groups that have enough digits."""
+    def of_run(run: Column) -> Column:
+        groups = F.regexp_extract_all(run["match"], F.lit("[^0-9]*+[0-9]++"), F.lit(0))
+        before = F.lower(F.substring(text, F.greatest(run["start"] - 11, F.lit(1)), F.least(run["start"], F.lit(12))))
+        return _let(F.struct(groups.alias("groups"), before.alias("before"), run["start"].alias("start")), of_groups)
+
+    def of_groups(run: Column) -> Column:
+        ends = F.aggregate(run["groups"], F.array(run["start"]), lambda done, group: F.concat(
+            done, F.array(F.element_at(done, -1) + F.length(group))))
+        return _let(ends, lambda ends: F.flatten(F.transform(run["groups"], lambda _, i: F.filter(F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(MAX_GROUPS), F.size(run["groups"]) - i)), lambda n: part(run, ends, i, n)),
+            lambda p: F.length(_digits(p["match"])).between(MIN_DIGITS, MAX_DIGITS)))))
+
+    def part(run: Column, ends: Column, i: Column, n: Column) -> Column:
+        match = F.regexp_replace(F.array_join(F.slice(run["groups"], i + 1, n), ""), "^[^0-9+(]+", "")
+        return F.struct(F.get(ends, i + n).alias("end"), match.alias("match"), run["before"].alias("before"),
+                        F.when(i > 0, F.get(run["groups"], i)).otherwise("").alias("first"),
+                        F.when(i > 0, F.get(run["groups"], i - 1)).otherwise("").alias("last"),
+                        F.coalesce(F.get(run["groups"], i + n), F.lit("")).alias("next"))
+    return F.transform(runs, lambda run: F.transform(of_run(run), lambda p: F.struct(
+        (p["end"] - F.length(p["match"])).alias("start"), p["end"].alias("end"), _features(p).alias("features"))))
+
+
+def _let(value: Column, body) -> Column:
+    """An expression that uses a value several times but computes it once."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _features(part: Column) -> Column:
+    """Format of a proposal (digits, groups, signs, checksum), what joins it to its neighbours, and words before its run."""
+    match, digits = part["match"], _digits(part["match"])
     groups = F.transform(F.regexp_extract_all(match, F.lit("[0-9]+"), F.lit(0)), F.length)
-    before = F.lower(F.substring(text, F.greatest(span["start"] - 11, F.lit(1)), F.least(span["start"], F.lit(12))))
-    flags = [match.contains("("), match.contains("."), match.contains("/"), match.contains("-"), _luhn(digits),
-             before.rlike(r"[0-9+][^a-z0-9]{0,3}$"), before.rlike("tel|phone|call|fax|mobil|card")]
-    return F.array(*(x.cast("double") for x in (F.length(digits), F.size(groups), F.array_max(groups), F.element_at(groups, -1), *flags)))
+    flags = [match.contains("("), match.contains("."), match.contains("/"), match.contains("-"), match.contains(" "), _luhn(digits),
+             match.rlike("^[(]?0"), match.rlike("^(?:19|20)[0-9]{2}(?![0-9])"), part["first"] != "", part["first"].rlike("^[^0-9 ]"),
+             part["next"] != "", part["next"].rlike("^[^0-9 ]"), part["before"].rlike(_PHONE_WORDS), part["before"].rlike(_COUNT_WORDS)]
+    sizes = (F.length(digits), F.size(groups), F.array_max(groups), F.array_min(groups), F.get(groups, 0), F.coalesce(F.get(groups, 1), F.lit(0)),
+             F.element_at(groups, -1), F.length(_digits(part["last"])), F.length(_digits(part["next"])))
+    return F.array(*(x.cast("double") for x in (*sizes, *flags)))
 
 
 @dataclass(frozen=True)
@@ -129,26 +165,50 @@ def _tree_sql(lines: list[str]) -> str:
     return f"CASE WHEN {{f}}[{number}] <= {bound}D THEN {low} ELSE {_tree_sql(lines)} END"
 
 
-def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_rows: int = 30_000,
-          trees: int = 8) -> Judge | None:
-    """Fit boosted trees on the proposals of a bounded sample of documents.
-
-    About `sample_rows` documents are read, chosen by a hash of the id.  A proposal
-    that is exactly a match of a fixed pattern is a positive sample, any other one
-    negative.  Half of the sample calibrates the threshold: it lies above all but
-    one in a hundred negative proposals.  With fewer than 20 samples of a class
-    there is nothing to learn, and None is returned.
+def _number(form: str, draw: random.Random) -> str:
+    """A number of a format."""
+    text = "".join(str(draw.randrange(10)) if c == "#" else c for c in form)
+    if form[-1] in "%!":
+        digits = [int(c) for c in reversed(text[:-1]) if c.isdigit()]
+        check = -sum(d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10
+        text = text[:-1] + str((check + draw.randrange(1, 10) * (form[-1] == "!")) % 10)
+    return text
+
+
+def examples(count: int, seed: int = 1) -> list[tuple[str, list[int]]]:
+    """Texts with one to four numbers, and where in them personal ones start and end, as start * 1000 + end."""
+    draw, out = random.Random(seed), []
+    for _ in range(count):
+        text, spans, kind = "seen ", [], draw.choice(("phone", "phone", "card", "named", "other", "other", "other"))
+        if kind == "named" or kind == "phone" and draw.random() < 0.3:
+            text += draw.choice(_NAMED)
+        elif kind == "other" and draw.random() < 0.3:
+            text += draw.choice(_COUNTED)
+        forms = {"phone": _PHONES, "card": _CARDS, "named": _PHONES_IF_NAMED, "other": _OTHERS}[kind]
+        form = draw.choice(forms)
+        for _ in range(1 if kind == "named" else draw.choice((1, 1, 2, 3, 4))):
+            number = _number(form, draw)
+            if kind != "other":
+                spans.append(len(text) * 1000 + len(text) + len(number))
+            text += number + draw.choice((" ", " ", " / ", ", "))
+        out.append((text + "there", spans))
+    return out
+
+
+def train(spark: SparkSession, count: int = 10_000, trees: int = 16) -> Judge:
+    """Fit boosted trees on the proposals of `count` example texts.
+
+    A proposal that is exactly a personal number is a positive sample, any other
+    one negative.  Half of the texts calibrate the threshold: it lies above all but
+    one in a hundred negative proposals.
     """
-    rows = _with_spans(sampled(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "id",
-                               sample_rows, docs.count()), F.col("text")).where(F.size("_runs") > 0)
-    found = rows.select("id", "_base", F.explode(_proposals(F.col("_text"), F.col("_runs"))).alias("p"))
-    matched = F.exists("_base", lambda b: (b["start"] == F.col("p.start")) & (b["end"] == F.col("p.end")))
-    found = store(found.select(matched.cast("double").alias("label"), (F.crc32(F.col("id").cast("string").cast("binary")) % 2)
-                               .alias("half"), F.col("p.features").alias("f")), "proposals")
-    counts = {(r.half, r.label): r["count"] for r in found.groupBy("half", "label").count().collect()}
-    if any(counts.get((half, label), 0) < 20 for half in (0, 1) for label in (0.0, 1.0)):
-        return None
-    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=1).fit(
+    texts, spans = zip(*examples(count))
+    table = pa.table({"half": [i % 2 for i in range(count)], "text": texts, "spans": pa.array(spans, pa.list_(pa.int64()))})
+    rows = _with_spans(spark.createDataFrame(table), F.col("text"))
+    found = rows.select("half", "spans", F.explode(F.flatten(_proposals(F.col("_text"), F.col("_runs")))).alias("p"))
+    matched = F.array_contains("spans", (F.col("p.start") * 1000 + F.col("p.end")).cast("bigint"))
+    found = store(found.select(matched.cast("double").alias("label"), "half", F.col("p.features").alias("f")), "proposals")
+    model = GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.3, seed=1).fit(
         found.where("half = 0").select("label", array_to_vector("f").alias("features")))
     parts = [f"{weight}D * ({_tree_sql(tree.toDebugString.splitlines()[1:])})" for tree, weight in zip(model.trees, model.treeWeights)]
     judge = Judge(" + ".join(parts), 0.0)
@@ -161,20 +221,23 @@ def find(docs: DataFrame, judge: Judge | None, text_column: str = "text") -> Dat
 
     Positions are code points, the end exclusive; kinds are numbers into KINDS.  All
     columns are kept.  A null text has no spans.  Selected proposals that touch a
-    fixed pattern's match or an earlier, longer proposal are left out.
+    fixed pattern's match or a proposal of the same run with a better score are left out.
     """
     found = _with_spans(docs, F.col(text_column))
     plain = [f"transform({name}, s -> struct(s.start, s.kind, s.end))" for name in ("_base", "more")]
     if judge is None:
         found = found.withColumn("more", F.slice("_base", 1, 0))
     else:
-        good = F.filter(_proposals(F.col("_text"), F.col("_runs")), lambda p: F.lit(True))
-        found = found.withColumn("_proposed", F.when(F.size("_runs") > 0, good))
+        found = found.withColumn("_proposed", F.when(F.size("_runs") > 0, _proposals(F.col("_text"), F.col("_runs"))))
         found = found.withColumn("more", F.expr(f"""
-            transform(filter(coalesce(_proposed, array()), p -> {judge.score('p.features')} > {judge.threshold}D
-                AND NOT exists(_base, b -> b.start < p.end AND p.start < b.end)
-                AND NOT exists(_proposed, q -> q.start < p.start AND p.end <= q.end AND {judge.score('q.features')} > {judge.threshold}D)),
-            p -> struct(p.start, IF(p.features[0] >= 14, 2, 3) AS kind, p.end))"""))
+            transform(flatten(transform(coalesce(_proposed, array()), run -> aggregate(
+                array_sort(filter(transform(
+                    filter(run, p -> NOT exists(_base, b -> b.start < p.end AND p.start < b.end)),
+                    p -> struct(-({judge.score('p.features')}) AS low, p.start, p.end, IF(p.features[0] >= 14, 2, 3) AS kind)),
+                    p -> p.low < -{judge.threshold}D)),
+                CAST(array() AS array<struct<low:double,start:int,end:int,kind:int>>),
+                (kept, p) -> IF(exists(kept, k -> k.start < p.end AND p.start < k.end), kept, concat(kept, array(p)))))),
+            p -> struct(p.start, p.kind, p.end))"""))
     return found.withColumns({"base_spans": F.expr(plain[0]), "all_spans": F.array_sort(F.concat(F.expr(plain[0]), F.expr(plain[1])))}
                              ).drop("_text", "_base", "_runs", "_proposed", "more")
 

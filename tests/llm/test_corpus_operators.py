@@ -92,8 +92,7 @@ def test_language_model_base_score_is_exact(docs, texts):
 
 
 def test_personal_data_is_found_and_redacted(spark, docs, texts):
-    judge = personal_data.train(docs)
-    assert judge is None  # too few samples to learn from
+    judge = personal_data.train(spark)
     got = {r.doc_id: r for r in personal_data.redact(docs, judge).collect()}
     assert got[len(texts) - 1].text == "Call [PHONE], [EMAIL]"
     assert all(got[i].text == text for i, text in enumerate(texts[:-1]))
@@ -102,6 +101,16 @@ def test_personal_data_is_found_and_redacted(spark, docs, texts):
     assert spans == "ip:2:9,ip:10:17,email:38:43,email:43:49"
 
 
+def test_numbers_without_marks_are_found(spark):
+    # All numbers are made up for the test.
+    rows = ["Ask (337) 555-7349 today", "Ask 337.555.7349 today", "both 337-555-7349 415-555-0182 work", "three 337-555-7349 415-555-0182 212-555-0147",
+            "since 2024-10-12 it is", "order 30718824 came", "in 1990 1995 2001 too", "paid 12.345.678 for it"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    got = {r.doc_id: r.text for r in personal_data.redact(table, personal_data.train(spark)).collect()}
+    assert [got[i] for i in range(4)] == ["Ask [PHONE] today", "Ask [PHONE] today", "both [PHONE] [PHONE] work", "three [PHONE] [PHONE] [PHONE]"]
+    assert [got[i] for i in range(4, 8)] == rows[4:]
+
+
 def test_versions_give_back_their_difference(spark):
     rows = [("a\nb\nc", "a\nb\nd"), ("", ""), ("a", ""), ("\n".join(map(str, range(200))), "\n".join(map(str, range(100, 300)))), (None, "x\nx")]
     table = spark.createDataFrame(rows, "a string, b string").select(*(version_sketch.digests(c).alias(c) for c in ("a", "b")))
