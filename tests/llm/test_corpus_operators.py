@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from matchlens.llm import (language_id, language_model, packing, personal_data, piece_tokens, secret_scan, simhash,
                            toxicity, vector_links, version_sketch)
 
@@ -78,6 +79,13 @@ def test_packing_places_every_piece_once(docs, texts):
     assert len(sequences) <= 1.05 * -(-sum(r.length for r in rows) // 64) + 1
 
 
+def test_one_row_of_repeated_and_null_ids_stays(spark):
+    same, other = "ka to mi re no su la ve di po " * 3, "gorth brunk zwelp trask flim norv dask " * 3
+    table = spark.createDataFrame([(1, same), (1, same), (2, same), (None, other), (None, other)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(other, None), (same, 1)]
+
+
 def test_language_model_base_score_is_exact(docs, texts):
     model, rare = language_model.train(docs, max_frequent=20)
     got = {r.doc_id: r for r in language_model.score(docs, model, rare).collect()}
