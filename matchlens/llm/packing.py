@@ -10,12 +10,17 @@ join on length and rank.
 from __future__ import annotations
 
 import base64
+import json
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from functools import cache
+from pathlib import Path
 
 import numpy as np
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +30,9 @@ from matchlens.llm.corpus import map_texts, store
 # Splits a text before byte-pair merging: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken's stack overflows on white space of about a million characters.
+LONG_SPACE = 10_000
+
 
 def plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Best-fit decreasing over counts of lengths.
@@ -73,21 +81,27 @@ def tokenize(docs: DataFrame, ranks_file: str, end_id: int, capacity: int = 1024
     """Pieces of every document's ids, closed by `end_id`, and each piece's rank among equal lengths of its task.
 
     `ranks_file` lists a byte-level vocabulary, one base64 token and its rank a
-    line.  A document of more than `capacity` ids is cut from its end, so only its
+    line; a JSON file of the same name beside it holds the whole tokenizer, which
+    encodes the texts with added tokens or very long white space.  A document of more than `capacity` ids is cut from its end, so only its
     first piece may be shorter.  A null or empty text is `end_id` alone.
     """
     with open(ranks_file, "rb") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
+    whole = docs.sparkSession.sparkContext.broadcast(Path(ranks_file).with_suffix(".json").read_text("utf-8"))
+    added = [re.escape(token["content"]) for token in json.loads(whole.value)["added_tokens"]]
+    special = "|".join([*added, rf"\s{{{LONG_SPACE}}}"])
 
     def setup():
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.value.splitlines())}
         encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        is_special, tokenizer = re.compile(special).search, cache(lambda: tokenizers.Tokenizer.from_str(whole.value))
         seen, task = np.zeros(capacity + 1, dtype=np.int64), TaskContext.get().partitionId()
 
         def work(doc_ids, texts):
             out = defaultdict(list)
             for doc, text in zip(doc_ids, texts, strict=True):
-                ids = np.array([*encode(text), end_id], dtype="<u4")
+                own_ids = tokenizer().encode(text, add_special_tokens=False).ids if is_special(text) else encode(text)
+                ids = np.array([*own_ids, end_id], dtype="<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity) if piece else 0

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+import tokenizers
 
 import corpus_pipeline
 from matchlens.llm import (language_id, language_model, packing, personal_data, piece_tokens, secret_scan, simhash,
@@ -79,6 +80,16 @@ def test_packing_places_every_piece_once(docs, texts):
     assert len(sequences) <= 1.05 * -(-sum(r.length for r in rows) // 64) + 1
 
 
+def test_packed_ids_equal_the_whole_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    rows = ["one<|endoftext|>two", "a" + " " * 1_200_000 + "b", "plain  text"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    library, got = tokenizers.Tokenizer.from_file(path + ".json"), {}
+    for r in packing.pack(table, path + ".tiktoken", end_id=2, with_ids=True).orderBy("doc_id", "piece").collect():
+        got.setdefault(r.doc_id, []).extend(r.ids)
+    assert got == {i: [*library.encode(text, add_special_tokens=False).ids, 2] for i, text in enumerate(rows)}
+
+
 def test_one_row_of_repeated_and_null_ids_stays(spark):
     same, other = "ka to mi re no su la ve di po " * 3, "gorth brunk zwelp trask flim norv dask " * 3
     table = spark.createDataFrame([(1, same), (1, same), (2, same), (None, other), (None, other)], "doc_id bigint, text string")
