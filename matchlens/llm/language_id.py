@@ -40,13 +40,13 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           dictionary_bytes: int = 32_768, sample_rows: int = 400, sample_chars: int = 4_000) -> LanguageModel:
     """Build one dictionary per language from labelled documents.
 
-    The sample is bounded: about `sample_rows` documents per language of at most
-    `sample_chars` characters each, chosen by a hash of the id.  Rows without a
+    The sample is bounded: the first `sample_chars` characters of about
+    `sample_rows` documents per language, chosen by a hash of the id.  Rows without a
     text or a language are ignored; without any labelled row the model knows no
     language.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
-    rows = rows.where("lang is not null and text is not null and length(text) between 1 and %d" % sample_chars)
+    rows = docs.select(F.col(id_column).alias("id"), F.substring(text_column, 1, sample_chars).alias("text"),
+                       F.col(lang_column).alias("lang")).where("lang is not null and text <> ''")
     dictionaries = {}
     for lang, count in sorted((r.lang, r["count"]) for r in rows.groupBy("lang").count().collect()):
         sample = sampled(rows.where(F.col("lang") == lang), "id", sample_rows, count).select("id", "text")

@@ -97,6 +97,12 @@ def test_one_row_of_repeated_and_null_ids_stays(spark):
     assert sorted((r.text, r.doc_id) for r in kept) == [(other, None), (same, 1)]
 
 
+def test_language_of_long_documents_is_learned(spark):
+    rows = [(i, "mire nosu lave " * 20, "x") for i in range(20)] + [(100 + i, "gorth brunk zwelp " * 400, "y") for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert set(language_id.train(table).dictionaries) == {"x", "y"}
+
+
 def test_language_model_base_score_is_exact(docs, texts):
     model, rare = language_model.train(docs, max_frequent=20)
     got = {r.doc_id: r for r in language_model.score(docs, model, rare).collect()}
