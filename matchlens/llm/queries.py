@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm import language_id, language_model, packing, personal_data, piece_tokens, secret_scan, simhash, toxicity, vector_links
+from matchlens.llm import (html_text, language_id, language_model, packing, personal_data, piece_tokens, resampling, secret_scan,
+                           simhash, toxicity, vector_links, whitening)
 from matchlens.llm.corpus import fold_of, read_documents
 
 
@@ -75,3 +76,33 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [personal_data.count_of("all_spans", k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.written("base_spans"), 256).alias("base_sha256"),
                         personal_data.written("all_spans").alias("spans"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Whiten all embeddings along their four main components: one row per vector and component.
+
+    `deviation` is the exact squared distance from the mean times the squared number
+    of distinct vectors, and null where that doesn't fit.
+    """
+    vectors = spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet")
+    model = whitening.fit(vectors, steps=256, components=4)
+    gaps = F.zip_with("x", F.lit(list(model.sums)).cast("array<bigint>"),
+                      lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(model.count).cast("bigint")), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda done, gap: F.try_add(done, F.try_multiply(gap, gap)))
+    shares = F.lit([float(v / model.total) if model.total else None for v in model.variances]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"), "deviation",
+                       "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet").select(F.struct("page_id", "url").alias("page"), "html")
+    return html_text.extract(pages, id_column="page").select("page.*", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def resample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a quarter of the documents so that they resemble the benchmark texts."""
+    benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+    return resampling.resample(read_documents(spark, root), benchmark, percent=25, min_words=20, seed=7).select(
+        "doc_id", "n_features", "weight", "score", "rank")
