@@ -68,6 +68,8 @@ def vulnerability_factor(x: Column) -> Column:
     return 1.30 - (x / 100.0) * 0.60
 
 
+LOG_LOSS_BOUNDS = (0.0001, 0.9999)  # of a probability whose logarithm is taken
+
 HOME_XG_BASE, AWAY_XG_BASE = 1.45, 1.15
 HOME_XG_RANGE, AWAY_XG_RANGE = (0.25, 3.20), (0.25, 3.00)
 

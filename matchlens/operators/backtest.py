@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.expr import (
-    AWAY_XG_BASE, AWAY_XG_RANGE, HOME_XG_BASE, HOME_XG_RANGE, clamp, outcome_probabilities, result_label, rnd,
-    xg_base, xg_from_base,
+    AWAY_XG_BASE, AWAY_XG_RANGE, HOME_XG_BASE, HOME_XG_RANGE, LOG_LOSS_BOUNDS, clamp, outcome_probabilities, result_label,
+    rnd, xg_base, xg_from_base,
 )
 from matchlens.operators.predict import MAX_GOALS
 
@@ -20,7 +20,6 @@ STRENGTH_COMPONENT_COLUMNS = {
 SCOPE_ALL = "all_matches"
 SCOPES = (SCOPE_ALL, "historical", "worldcup_2026")
 NEUTRAL_PROFILE = 50.0
-LOG_LOSS_BOUNDS = (0.0001, 0.9999)
 
 CANDIDATE_COLUMNS = [
     "model_id", "model_name", "model_family", "description", "probability_scale", "draw_base",

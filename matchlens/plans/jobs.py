@@ -13,9 +13,8 @@ import hashlib
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from matchlens.operators import backtest, quality
+from matchlens.operators import alias_search, backtest, odds, quality, walk_forward, weight_fit
 from matchlens.plans.marts import Marts
 from matchlens.sources import feed as feed_source
 from matchlens.sources.gazetteer import gazetteer_load
@@ -116,6 +115,12 @@ def run_world_cup_fixtures(spark: SparkSession, root: str) -> DataFrame:
     return Marts(spark, root).world_cup_fixtures
 
 
+def run_alias_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Suggest a roster team for every spelling that no alias resolves."""
+    m = Marts(spark, root)
+    return alias_search.alias_suggestions(m.team_name_mapping, m.dim_country, m.inputs.match_results, m.feed)
+
+
 # Context ---------------------------------------------------------------------
 
 def run_team_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -211,6 +216,28 @@ def run_score_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, Marts(spark, root).score_probabilities, "mart.score_probabilities")
 
 
+def run_walk_forward_forecasts(spark: SparkSession, root: str, cutoff: dt.date = walk_forward.CUTOFF) -> DataFrame:
+    """Learn from the matches before the cutoff and forecast every later one from what was known before it."""
+    return walk_forward.walk_forward_forecasts(Marts(spark, root).matches_clean, cutoff)
+
+
+def _tournament_odds(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    m = Marts(spark, root)
+    matches = odds.with_expected_goals(odds.group_matches(m.feed, m.inputs.name_aliases, m.roster, as_of),
+                                       m.team_strength_score, m.team_goal_profile)
+    return odds.tournament_odds(matches, m.roster, m.team_strength_score)
+
+
+def run_group_qualification_odds(spark: SparkSession, root: str, as_of: dt.date = odds.AS_OF) -> DataFrame:
+    """Each team's chance of winning its group or finishing in the top two."""
+    return _tournament_odds(spark, root, as_of).select(*odds.GROUP_COLUMNS)
+
+
+def run_title_odds(spark: SparkSession, root: str, as_of: dt.date = odds.AS_OF) -> DataFrame:
+    """Each team's chance of reaching every knockout round and of winning the tournament."""
+    return _tournament_odds(spark, root, as_of).select(*odds.TITLE_COLUMNS)
+
+
 # Serving ---------------------------------------------------------------------
 
 def run_kickoff_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -283,6 +310,12 @@ def run_socio_environment_impact(spark: SparkSession, root: str) -> DataFrame:
     return Marts(spark, root).socio_environment_impact
 
 
+def run_model_weight_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the component weights that forecast played matches best."""
+    m = Marts(spark, root)
+    return weight_fit.model_weight_fit(m.backtest_matches, m.model_candidates)
+
+
 def run_model_component_weights(spark: SparkSession, root: str) -> DataFrame:
     return Marts(spark, root).model_component_weights
 
@@ -291,10 +324,6 @@ def run_tournament_model_results(spark: SparkSession, root: str) -> DataFrame:
     return Marts(spark, root).tournament_model_results
 
 
-def with_columns_of(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
-
-
 # Streaming -------------------------------------------------------------------
 
 def _stream_workdir(spark: SparkSession, name: str, root: str) -> str:
