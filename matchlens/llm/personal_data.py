@@ -14,14 +14,11 @@ import random
 import re
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm.corpus import store
-
 KINDS = ("email", "ip", "card", "phone")
 # Possessive quantifiers and look-behinds keep matching linear in long runs; the matches are the plain patterns' own.
 PATTERNS = (
@@ -145,24 +142,53 @@ def _features(part: Column) -> Column:
 
 @dataclass(frozen=True)
 class Judge:
-    """Boosted trees as SQL over an array named by `{f}`, and the least score of a selected proposal."""
+    """Boosted trees of equal depth, and the least score of a selected proposal.
+
+    Inner nodes are numbered from the root on, node n leading to 2n + 1 up to its
+    bound and to 2n + 2 above it; `numbers` and `bounds` hold those of all trees in a
+    row, and `values` all leaves.
+    """
 
-    trees: str
+    depth: int
+    numbers: tuple[int, ...]
+    bounds: tuple[float, ...]
+    values: tuple[float, ...]
     threshold: float
 
     def score(self, features: str) -> str:
-        return self.trees.replace("{f}", features)
+        """The score as SQL over an array of features.  Lists are texts, which Spark turns into arrays once."""
+        def listed(numbers: tuple, kind: str) -> str:
+            return f"CAST(split('{','.join(map(str, numbers))}', ',') AS array<{kind}>)"
+        inner, leaves = 2**self.depth - 1, 2**self.depth
+        at = f"aggregate(sequence(1, {self.depth}), 0, (n, _) -> 2 * n + IF({features}[{listed(self.numbers, 'int')}[t * {inner} + n]] "
+        at += f"<= {listed(self.bounds, 'double')}[t * {inner} + n], 1, 2))"
+        return (f"aggregate(sequence(0, {len(self.values) // leaves - 1}), 0D, (total, t) -> "
+                f"total + {listed(self.values, 'double')}[t * {leaves} + {at} - {inner}])")
 
 
-def _tree_sql(lines: list[str]) -> str:
-    """One printed tree as nested CASE expressions."""
-    line = lines.pop(0).strip()
-    if line.startswith("Predict:"):
-        return line.removeprefix("Predict:").strip() + "D"
-    number, bound = re.match(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    low = _tree_sql(lines)
-    lines.pop(0)
-    return f"CASE WHEN {{f}}[{number}] <= {bound}D THEN {low} ELSE {_tree_sql(lines)} END"
+def _tree(features: np.ndarray, slope: np.ndarray, curvature: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A regression tree of a Newton step: numbers and bounds of its inner nodes, values of its leaves, and every row's value.
+
+    Features are small whole numbers, so each value of one may bound a split.  A node
+    that no split improves sends all its rows to the lower side.
+    """
+    most = features.max() + 1
+    numbers, bounds, leaves = np.zeros(2**depth - 1, int), np.full(2**depth - 1, 1e9), np.zeros(2**depth)
+    values, parts = np.zeros(len(slope)), [np.arange(len(slope))]
+    for node in range(2**(depth + 1) - 1):
+        rows = parts[node]
+        if node >= len(numbers):
+            leaves[node - len(numbers)] = values[rows] = slope[rows].sum() / (curvature[rows].sum() + 1.0)
+            continue
+        best = 1e-3
+        for number in range(features.shape[1]) if len(rows) else ():
+            low, weight = (np.cumsum(np.bincount(features[rows, number], x[rows], most)) for x in (slope, curvature))
+            gain = low**2 / (weight + 1) + (low[-1] - low)**2 / (weight[-1] - weight + 1) - low[-1]**2 / (weight[-1] + 1)
+            if gain.max() > best:
+                best, numbers[node], bounds[node] = gain.max(), number, gain.argmax()
+        is_low = features[rows, numbers[node]] <= bounds[node]
+        parts += [rows[is_low], rows[~is_low]]
+    return numbers, bounds, leaves, values
 
 
 def _number(form: str, draw: random.Random) -> str:
@@ -195,8 +221,8 @@ def examples(count: int, seed: int = 1) -> list[tuple[str, list[int]]]:
     return out
 
 
-def train(spark: SparkSession, count: int = 10_000, trees: int = 16) -> Judge:
-    """Fit boosted trees on the proposals of `count` example texts.
+def train(spark: SparkSession, count: int = 10_000, trees: int = 16, depth: int = 5, rate: float = 0.3) -> Judge:
+    """Fit boosted trees on the proposals of `count` example texts, which the driver holds.
 
     A proposal that is exactly a personal number is a positive sample, any other
     one negative.  Half of the texts calibrate the threshold: it lies above all but
@@ -207,13 +233,20 @@ def train(spark: SparkSession, count: int = 10_000, trees: int = 16) -> Judge:
     rows = _with_spans(spark.createDataFrame(table), F.col("text"))
     found = rows.select("half", "spans", F.explode(F.flatten(_proposals(F.col("_text"), F.col("_runs")))).alias("p"))
     matched = F.array_contains("spans", (F.col("p.start") * 1000 + F.col("p.end")).cast("bigint"))
-    found = store(found.select(matched.cast("double").alias("label"), "half", F.col("p.features").alias("f")), "proposals")
-    model = GBTClassifier(maxIter=trees, maxDepth=5, stepSize=0.3, seed=1).fit(
-        found.where("half = 0").select("label", array_to_vector("f").alias("features")))
-    parts = [f"{weight}D * ({_tree_sql(tree.toDebugString.splitlines()[1:])})" for tree, weight in zip(model.trees, model.treeWeights)]
-    judge = Judge(" + ".join(parts), 0.0)
-    highest = found.where("half = 1 and label = 0").agg(F.expr(f"percentile_approx({judge.score('f')}, 0.99)")).first()[0]
-    return Judge(judge.trees, max(0.0, highest + 1e-6))
+    # Few formats differ, so equal samples are counted.
+    found = found.groupBy(matched.cast("double").alias("label"), "half", F.col("p.features").alias("f")).count().orderBy("f", "label", "half").toArrow()
+    features = np.array(found["f"].to_pylist(), int)
+    label, half, seen = (found[name].to_numpy() for name in ("label", "half", "count"))
+    shapes, scores, grown = seen * (half == 0), np.zeros(len(label)), []
+    # All rows go down the trees; only those of the first half shape them.
+    for _ in range(trees):
+        chance = 1 / (1 + np.exp(-scores))
+        *tree, values = _tree(features, shapes * (label - chance), shapes * chance * (1 - chance), depth)
+        scores += rate * values
+        grown.append(tree)
+    numbers, bounds, leaves = (np.concatenate(part) for part in zip(*grown))
+    highest = np.quantile(np.repeat(scores, seen * ((half == 1) & (label == 0))), 0.99)
+    return Judge(depth, tuple(numbers.tolist()), tuple(bounds.tolist()), tuple((rate * leaves).tolist()), max(0.0, float(highest) + 1e-6))
 
 
 def find(docs: DataFrame, judge: Judge | None, text_column: str = "text") -> DataFrame:
@@ -224,12 +257,12 @@ def find(docs: DataFrame, judge: Judge | None, text_column: str = "text") -> Dat
     fixed pattern's match or a proposal of the same run with a better score are left out.
     """
     found = _with_spans(docs, F.col(text_column))
-    plain = [f"transform({name}, s -> struct(s.start, s.kind, s.end))" for name in ("_base", "more")]
+    plain = [f"transform({name}, s -> struct(s.start, s.kind, s.end))" for name in ("_base", "_more")]
     if judge is None:
-        found = found.withColumn("more", F.slice("_base", 1, 0))
+        found = found.withColumn("_more", F.slice("_base", 1, 0))
     else:
         found = found.withColumn("_proposed", F.when(F.size("_runs") > 0, _proposals(F.col("_text"), F.col("_runs"))))
-        found = found.withColumn("more", F.expr(f"""
+        found = found.withColumn("_more", F.expr(f"""
             transform(flatten(transform(coalesce(_proposed, array()), run -> aggregate(
                 array_sort(filter(transform(
                     filter(run, p -> NOT exists(_base, b -> b.start < p.end AND p.start < b.end)),
@@ -239,7 +272,7 @@ def find(docs: DataFrame, judge: Judge | None, text_column: str = "text") -> Dat
                 (kept, p) -> IF(exists(kept, k -> k.start < p.end AND p.start < k.end), kept, concat(kept, array(p)))))),
             p -> struct(p.start, p.kind, p.end))"""))
     return found.withColumns({"base_spans": F.expr(plain[0]), "all_spans": F.array_sort(F.concat(F.expr(plain[0]), F.expr(plain[1])))}
-                             ).drop("_text", "_base", "_runs", "_proposed", "more")
+                             ).drop("_text", "_base", "_runs", "_proposed", "_more")
 
 
 def count_of(spans: str, kind: int) -> Column:
@@ -254,9 +287,10 @@ def written(spans: str) -> Column:
 
 def redact(docs: DataFrame, judge: Judge | None, text_column: str = "text") -> DataFrame:
     """Replace every span by its kind in brackets; rows, other columns and null texts stay as they are."""
-    found = find(docs, judge, text_column)
+    # The row is kept apart, so that its columns may have any names.
+    found = find(docs.select(F.struct(*docs.columns).alias("row"), F.col(text_column).alias("text")), judge)
     kinds = F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS))
-    text = F.col(text_column)
+    text = F.col("text")
 
     def step(done: Column, s: Column) -> Column:
         kept = F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.get(kinds, s["kind"]))
@@ -264,4 +298,5 @@ def redact(docs: DataFrame, judge: Judge | None, text_column: str = "text") -> D
                         F.when(s["start"] >= done["at"], kept).otherwise(done["text"]).alias("text"))
     clean = F.aggregate("all_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
                         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return found.withColumn(text_column, F.when(F.size("all_spans") > 0, clean).otherwise(text)).select(*docs.columns)
+    clean = F.when(F.size("all_spans") > 0, clean).otherwise(text)
+    return found.select(*((clean if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns))

@@ -93,8 +93,10 @@ def test_packed_ids_equal_the_whole_tokenizer(spark):
 def test_one_row_of_repeated_and_null_ids_stays(spark):
     same, other = "ka to mi re no su la ve di po " * 3, "gorth brunk zwelp trask flim norv dask " * 3
     table = spark.createDataFrame([(1, same), (1, same), (2, same), (None, other), (None, other)], "doc_id bigint, text string")
+    table = table.selectExpr("*", "'x' AS number", "'y' AS component_id")
     kept = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
-    assert sorted((r.text, r.doc_id) for r in kept) == [(other, None), (same, 1)]
+    assert len(kept) == 2
+    assert {tuple(r) for r in kept} == {(None, other, "x", "y"), (1, same, "x", "y")}
 
 
 def test_language_of_long_documents_is_learned(spark):
@@ -131,7 +133,10 @@ def test_numbers_without_marks_are_found(spark):
     rows = ["Ask (337) 555-7349 today", "Ask 337.555.7349 today", "both 337-555-7349 415-555-0182 work", "three 337-555-7349 415-555-0182 212-555-0147",
             "since 2024-10-12 it is", "order 30718824 came", "in 1990 1995 2001 too", "paid 12.345.678 for it"]
     table = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
-    got = {r.doc_id: r.text for r in personal_data.redact(table, personal_data.train(spark)).collect()}
+    named = table.selectExpr("*", "1 AS more", "2 AS base_spans", "3 AS row")
+    redacted = personal_data.redact(named, personal_data.train(spark)).collect()
+    assert {tuple(r)[2:] for r in redacted} == {(1, 2, 3)}
+    got = {r.doc_id: r.text for r in redacted}
     assert [got[i] for i in range(4)] == ["Ask [PHONE] today", "Ask [PHONE] today", "both [PHONE] [PHONE] work", "three [PHONE] [PHONE] [PHONE]"]
     assert [got[i] for i in range(4, 8)] == rows[4:]
 
