@@ -174,35 +174,38 @@ PREDICTION_COLUMNS = [
 ]
 
 
-def _pct_of(col: str) -> Column:
-    return rnd(F.avg(col) * 100.0, 2)
-
-
 def model_evaluation_summary(predictions: DataFrame) -> DataFrame:
     """Aggregates per (scope, model) over all matches and per data source, ranked per scope.
 
-    Each prediction row is counted in `all_matches` and in its own source's
-    scope by one generator, then one hash aggregate with map-side partial
-    aggregation reduces it: the shuffle carries a few rows per task whatever
-    the number of matches.
+    Every row is added once, to the sums of its model and data source; the scopes are
+    rolled up from those few sums.
     """
-    scoped = predictions.withColumn(
-        "evaluation_scope", F.explode(F.array(F.lit(SCOPE_ALL), F.col("data_source"))))
-    scoped = scoped.filter(F.col("evaluation_scope").isin(*SCOPES))
-    summary = scoped.groupBy("evaluation_scope", "model_id").agg(
+    metrics = ("actual_draw", "result_hit", "score_result_hit", "winner_hit_non_draw", "draw_hit", "score_hit", "goal_mae",
+               "goal_diff_mae", "log_loss", "brier_score", "prediction_confidence")
+    sums = predictions.groupBy("model_id", "data_source").agg(
+        F.first("model_name", ignorenulls=True).alias("model_name"), F.count(F.lit(1)).alias("matches"),
+        *(F.sum(m).alias(f"{m}_sum") for m in metrics), *(F.count(m).alias(f"{m}_count") for m in metrics))
+    scoped = sums.withColumn("evaluation_scope", F.explode(F.array(F.lit(SCOPE_ALL), F.col("data_source"))))
+
+    def mean(metric: str) -> Column:
+        return F.try_divide(F.sum(f"{metric}_sum"), F.sum(f"{metric}_count"))
+
+    def percent(metric: str) -> Column:
+        return rnd(mean(metric) * 100.0, 2)
+    summary = scoped.filter(F.col("evaluation_scope").isin(*SCOPES)).groupBy("evaluation_scope", "model_id").agg(
         F.first("model_name", ignorenulls=True).alias("model_name"),
-        F.count(F.lit(1)).alias("matches_evaluated"),
-        F.sum("actual_draw").cast("bigint").alias("draw_matches"),
-        _pct_of("result_hit").alias("result_accuracy"),
-        _pct_of("score_result_hit").alias("result_accuracy_from_score"),
-        _pct_of("winner_hit_non_draw").alias("winner_accuracy_non_draw"),
-        _pct_of("draw_hit").alias("draw_accuracy"),
-        _pct_of("score_hit").alias("exact_score_accuracy"),
-        rnd(F.avg("goal_mae"), 3).alias("avg_goal_mae"),
-        rnd(F.avg("goal_diff_mae"), 3).alias("avg_goal_diff_mae"),
-        rnd(F.avg("log_loss"), 4).alias("avg_log_loss"),
-        rnd(F.avg("brier_score"), 4).alias("avg_brier_score"),
-        rnd(F.avg("prediction_confidence"), 2).alias("avg_prediction_confidence"))
+        F.sum("matches").alias("matches_evaluated"),
+        F.sum("actual_draw_sum").cast("bigint").alias("draw_matches"),
+        percent("result_hit").alias("result_accuracy"),
+        percent("score_result_hit").alias("result_accuracy_from_score"),
+        percent("winner_hit_non_draw").alias("winner_accuracy_non_draw"),
+        percent("draw_hit").alias("draw_accuracy"),
+        percent("score_hit").alias("exact_score_accuracy"),
+        rnd(mean("goal_mae"), 3).alias("avg_goal_mae"),
+        rnd(mean("goal_diff_mae"), 3).alias("avg_goal_diff_mae"),
+        rnd(mean("log_loss"), 4).alias("avg_log_loss"),
+        rnd(mean("brier_score"), 4).alias("avg_brier_score"),
+        rnd(mean("prediction_confidence"), 2).alias("avg_prediction_confidence"))
     w = Window.partitionBy("evaluation_scope").orderBy(
         F.col("result_accuracy").desc_nulls_last(), F.col("avg_log_loss").asc_nulls_last(),
         F.col("avg_goal_mae").asc_nulls_last(), F.col("model_id").asc())

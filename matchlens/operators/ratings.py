@@ -142,8 +142,12 @@ def with_minmax(df: DataFrame, col: str, out: str, fill_zero: bool = False, inve
 
 
 def team_elo(matches: DataFrame, dim: DataFrame) -> DataFrame:
-    """Elo rating (2 places), matches played and 0–100 Elo score of every roster team."""
-    fold = elo_ratings(matches)
+    """Elo rating (2 places), matches played and 0–100 Elo score of every roster team, by a full replay."""
+    return rated_teams(elo_ratings(matches), dim)
+
+
+def rated_teams(fold: DataFrame, dim: DataFrame) -> DataFrame:
+    """The same from ratings that are known; a roster team without a match keeps the starting rating."""
     teams = dim.select("pool_id", F.col("country_name").alias("team_name"), "iso3")
     rated = (teams.join(fold.withColumnRenamed("team", "team_name"), ["pool_id", "team_name"], "left")
              .select("pool_id", "team_name", "iso3",

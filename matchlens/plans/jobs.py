@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import alias_search, backtest, odds, quality, walk_forward, weight_fit
+from matchlens.operators import alias_search, backtest, elo_state, odds, quality, ratings, walk_forward, weight_fit
 from matchlens.plans.marts import Marts
 from matchlens.sources import feed as feed_source
 from matchlens.sources.gazetteer import gazetteer_load
@@ -175,7 +175,9 @@ def run_tournament_team_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_team_elo(spark: SparkSession, root: str) -> DataFrame:
-    return _write(spark, Marts(spark, root).team_elo, "mart.team_elo")
+    """Rate every roster team, replaying matches only from the earliest one that changed since the last run."""
+    m, store = Marts(spark, root), _store(spark)
+    return store.overwrite(ratings.rated_teams(elo_state.stored_ratings(m.matches_clean, store), m.dim_country), "mart.team_elo")
 
 
 def run_team_strength_score(spark: SparkSession, root: str) -> DataFrame:

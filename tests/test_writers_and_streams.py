@@ -46,6 +46,27 @@ def test_overwrite_never_drops_or_pads_columns(spark, tmp_path):
     spark.sql("DROP TABLE staging.writer_test")
 
 
+def test_stopped_write_leaves_the_old_rows(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    store.overwrite(spark.range(5), "staging.stopped_test")
+    spark.sql("CREATE OR REPLACE VIEW staging.stopped_view AS SELECT count(*) AS n FROM staging.stopped_test")
+    failing = spark.range(0, 1000, 1, 8).selectExpr("IF(id = 900, CAST(raise_error('stopped') AS bigint), id) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        store.overwrite(failing, "staging.stopped_test")
+    assert spark.table("staging.stopped_view").first().n == 5
+    # A session with an empty catalog finds the table again, and rows may come from the table itself.
+    spark.sql("DROP TABLE staging.stopped_test")
+    again = LayerStore(spark, str(tmp_path))
+    assert again.exists("staging.stopped_test")
+    for _ in range(4):
+        again.overwrite(spark.table("staging.stopped_test").selectExpr("id + 1 AS id"), "staging.stopped_test")
+    assert sorted(r.id for r in spark.table("staging.stopped_test").collect()) == [4, 5, 6, 7, 8]
+    assert spark.table("staging.stopped_view").first().n == 5
+    assert len([p for p in (tmp_path / "staging/stopped_test").iterdir() if p.name != "log"]) == 4
+    spark.sql("DROP VIEW staging.stopped_view")
+    spark.sql("DROP TABLE staging.stopped_test")
+
+
 def test_csv_export_reads_back_unchanged(spark, tmp_path):
     rows = [(1, i, text, None, "", "São Tomé", 'say "hi", ok', 1, None, "Agendado")
             for i, text in enumerate([" A ", "", None, "a,b", "x  "])]
