@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.operators import alias_search, backtest, elo_state, odds, quality, ratings, walk_forward, weight_fit
+from matchlens.operators import alias_search, backtest, duplicates, elo_state, goal_model, odds, quality, ratings, walk_forward, weight_fit
 from matchlens.plans.marts import Marts
 from matchlens.sources import feed as feed_source
 from matchlens.sources.gazetteer import gazetteer_load
@@ -107,6 +107,13 @@ def run_matches_clean(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, Marts(spark, root).matches_clean, "staging.matches_clean")
 
 
+def run_duplicate_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Find matches held more than once, and write the clean match table without the surplus copies."""
+    numbered = duplicates.numbered_copies(Marts(spark, root).matches_clean)
+    _write(spark, duplicates.without_copies(numbered), "staging.matches_without_copies")
+    return duplicates.duplicate_matches(numbered)
+
+
 def run_dim_country(spark: SparkSession, root: str) -> DataFrame:
     return Marts(spark, root).dim_country
 
@@ -188,6 +195,11 @@ def run_team_goal_profile(spark: SparkSession, root: str) -> DataFrame:
     return Marts(spark, root).team_goal_profile
 
 
+def run_goal_model_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Fit every team's attack and defence and each pool's home advantage."""
+    return goal_model.goal_model_fit(Marts(spark, root).matches_clean)
+
+
 def run_group_standings(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, Marts(spark, root).group_standings, "mart.group_standings")
 

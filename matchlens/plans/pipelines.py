@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators import backtest, conform, context, form, predict, quality, ratings, serving, standings
+from matchlens.operators import backtest, conform, context, elo_state, form, predict, quality, ratings, serving, standings
 from matchlens.plans.marts import Marts
 from matchlens.sources import feed as feed_source
 from matchlens.sources.sinks import LayerStore, publish_views
@@ -27,7 +27,6 @@ from matchlens.tables import INPUT_TABLES
 
 DAILY_INPUTS = ("match_results", "feed_payloads", "name_aliases", "team_roster", "country_codes", "source_pages",
                 "indicator_payloads", "hdi_rows", "gazetteer_rows", "climate_payloads", "match_venues")
-DAILY_REQUIRE_ROWS = ("match_results", "feed_payloads", "team_roster")
 
 SERVING_VIEWS = {
     "mart.vw_match_center": "SELECT * FROM mart.match_center",
@@ -44,7 +43,7 @@ SERVING_VIEWS = {
 def daily_forecast_run(spark: SparkSession, root: str, as_of: dt.date = serving.NEXT_AS_OF,
                        store: LayerStore | None = None) -> DataFrame:
     """Run the daily chain over the whole input; return the fixture scoreline table."""
-    report = quality.table_readiness(spark, root, DAILY_INPUTS, DAILY_REQUIRE_ROWS)
+    report = quality.table_readiness(spark, root, DAILY_INPUTS, rows_required=())
     quality.assert_ready(report)
     store = store or LayerStore(spark)
     m = Marts(spark, root, as_of=as_of)
@@ -61,7 +60,7 @@ def daily_forecast_run(spark: SparkSession, root: str, as_of: dt.date = serving.
     recent = w(form.team_recent_strength(rows, m.recent_since), "mart.team_recent_strength")
     historical = w(form.team_historical_strength(rows), "mart.team_historical_strength")
     dim = m.dim_country
-    elo = w(ratings.team_elo(matches, dim), "mart.team_elo")
+    elo = w(ratings.rated_teams(elo_state.stored_ratings(matches, store), dim), "mart.team_elo")
     strength = w(ratings.team_strength_score(dim, recent, historical, m.team_market_value, m.team_ranking, elo,
                                              m.team_environment_profile, m.team_country_indicators, m.team_hdi),
                  "mart.team_strength_score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -48,7 +49,7 @@ def fault(content: bytes | None) -> str | None:
             if damaged is not None:
                 return f"damaged member {damaged}"
             return None if MEMBER in archive.namelist() else f"no member {MEMBER}"
-    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError, OSError) as error:
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, NotImplementedError, RuntimeError, ValueError, OSError) as error:
         return f"unreadable ZIP: {error}"
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 import io
 import zipfile
 
-from matchlens.sources.gazetteer import MEMBER, gazetteer_load
+from matchlens.sources.gazetteer import MEMBER, fault, gazetteer_load
 
 
 def zipped(text: str, member: str = MEMBER) -> bytes:
@@ -47,3 +47,13 @@ def test_landed_archives_load(spark, data_dir):
     places = jobs.run_gazetteer_load(spark, str(data_dir / "sf0.001"))
     assert places.count() == places.select("archive_id", "line_no").distinct().count() > 0
     assert places.groupBy("archive_name").agg({"archive_id": "min"}).count() == places.select("archive_id").distinct().count()
+
+
+def test_damaged_lzma_member_is_a_fault():
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr(MEMBER, "made up for the test " * 500)
+    content = bytearray(file.getvalue())
+    content[60:120] = bytes(60)
+    assert fault(file.getvalue()) is None
+    assert fault(bytes(content))
