@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -40,6 +42,12 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def apart_from(base: list[tuple[int, int, int]], more: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans of `more` that touch none of `base`, which is sorted by start."""
+    starts, furthest = [b[0] for b in base], [0, *accumulate((b[2] for b in base), max)]
+    return [s for s in more if furthest[bisect_left(starts, s[2])] <= s[0]]
+
+
 def _transitions(strings: list[str]) -> np.ndarray:
     """Log probability of each character after each other one, with add-one-half smoothing."""
     counts = np.full((len(ALPHABET), len(ALPHABET)), 0.5)
@@ -146,7 +154,7 @@ def scan(docs: DataFrame, model: SecretModel, id_column: str = "doc_id", text_co
             for doc, text in zip(ids, texts, strict=True):
                 base = base_spans(text)
                 more = [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text) if own.is_random(m[0])]
-                more = [s for s in more if not any(s[0] < b[2] and b[0] < s[2] for b in base)] if base else more
+                more = apart_from(base, more)
                 written = [",".join(f"{KINDS[k]}:{start}:{end}" for start, k, end in spans)
                            for spans in (base, sorted(base + more))]
                 out[id_column].append(doc)
