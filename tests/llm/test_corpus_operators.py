@@ -63,6 +63,25 @@ def test_pieces_equal_the_library(texts):
         assert tokenizer.decode(ids) == library.decode(ids)
 
 
+def test_batches_equal_the_library(texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as f:
+        tokenizer = piece_tokens.PieceTokenizer(f.read())
+    batch = [*filter(None, texts), "日本語" * 500]
+    for _ in range(2):
+        for text, (ids, decoded) in zip(batch, tokenizer.encode_batch(batch), strict=True):
+            assert ids == ",".join(map(str, library.encode(text))) and decoded == library.decode(library.encode(text))
+
+
+def test_secrets_apart_from_fixed_matches_equal_brute_force():
+    draw = random.Random(7)
+    for _ in range(300):
+        base = sorted((a, 0, a + draw.randint(1, 9)) for a in draw.choices(range(60), k=draw.randint(0, 8)))
+        more = [(a, 3, a + draw.randint(1, 5)) for a in range(0, 60, 6)]
+        assert secret_scan.apart_from(base, more) == [s for s in more if not any(s[0] < b[2] and b[0] < s[2] for b in base)]
+
+
 def test_packing_places_every_piece_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = packing.pack(docs, path, end_id=2, capacity=64, with_ids=True).collect()
