@@ -360,6 +360,12 @@ def run_feed_stream_standings(spark: SparkSession, root: str, workdir: str | Non
     return feed_stream_standings(spark, root, m.inputs.name_aliases, m.roster, base)
 
 
+def run_feed_change_log(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Log what each feed snapshot, read as a stream, changes against the one before it."""
+    from matchlens.streaming.feed_changes import feed_change_log
+    return feed_change_log(spark, root, workdir or _stream_workdir(spark, "feed_changes", root))
+
+
 # Pipelines -------------------------------------------------------------------
 
 def run_daily_forecast(spark: SparkSession, root: str) -> DataFrame:

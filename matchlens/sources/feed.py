@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEED_BODY_SCHEMA = (
@@ -55,22 +55,28 @@ def latest_valid_payloads(parsed: DataFrame) -> DataFrame:
             .drop("_rank"))
 
 
+def match_fields(match: Column) -> dict[str, Column]:
+    """The fields of one listed match by column name."""
+    return {
+        "round": match["round"],
+        "match_date": F.try_to_date(match["date"], "yyyy-MM-dd"),
+        "kickoff_time": match["time"],
+        "team1": match["team1"],
+        "team2": match["team2"],
+        "home_goals": F.get(match["score"]["ft"], 0),
+        "away_goals": F.get(match["score"]["ft"], 1),
+    }
+
+
 def flatten_matches(latest: DataFrame) -> DataFrame:
     """One row per listed match, numbered from 1 in feed order."""
     exploded = latest.select("pool_id", "payload_id", F.posexplode("matches").alias("_pos", "m"))
-    home = F.get(F.col("m.score.ft"), 0)
-    away = F.get(F.col("m.score.ft"), 1)
+    fields = match_fields(F.col("m"))
     return exploded.select(
         "pool_id", "payload_id",
         (F.col("_pos") + 1).cast("int").alias("match_no"),
-        F.col("m.round").alias("round"),
-        F.try_to_date(F.col("m.date"), "yyyy-MM-dd").alias("match_date"),
-        F.col("m.time").alias("kickoff_time"),
-        F.col("m.team1").alias("team1"),
-        F.col("m.team2").alias("team2"),
-        home.alias("home_goals"),
-        away.alias("away_goals"),
-        F.when(home.isNotNull(), F.lit(FINISHED)).otherwise(F.lit(SCHEDULED)).alias("status"),
+        *(value.alias(name) for name, value in fields.items()),
+        F.when(fields["home_goals"].isNotNull(), F.lit(FINISHED)).otherwise(F.lit(SCHEDULED)).alias("status"),
     )
 
 
