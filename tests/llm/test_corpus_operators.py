@@ -137,6 +137,30 @@ def test_language_model_base_score_is_exact(docs, texts):
         assert got[i].score <= 0
 
 
+def test_language_model_scores_are_the_same_with_a_joined_filter(docs):
+    def scores(**options):
+        model, rare = language_model.train(docs, **options)
+        assert (model.counts is None) == bool(options)
+        return sorted(map(tuple, language_model.score(docs, model, rare).drop("base_score").collect()))
+    broadcast, joined = scores(), scores(max_bytes=0)
+    assert [r[:-1] for r in joined] == [r[:-1] for r in broadcast]
+    assert [r[-1] for r in joined] == pytest.approx([r[-1] for r in broadcast])
+
+
+def test_language_model_reads_counts_back(spark, docs, texts):
+    model, _ = language_model.train(docs)
+    tokens = [language_model.hashed_tokens(text or "") for text in texts]
+    for parts in (tokens, list(map(language_model.pair_keys, tokens))):
+        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+        expected = np.searchsorted(language_model.LEAST, counts, "right") - 1
+        found = model.counts.levels(keys)
+        assert (found >= expected).all() and (found == expected).mean() > 0.98
+    unseen = np.random.default_rng(1).integers(0, 1 << 63, 20_000).astype(np.uint64)
+    assert (model.counts.levels(unseen) > 0).mean() < 0.02
+    empty, rare = language_model.train(docs.limit(0))
+    assert language_model.score(docs.limit(3), empty, rare).count() == 3
+
+
 def test_personal_data_is_found_and_redacted(spark, docs, texts):
     judge = personal_data.train(spark)
     got = {r.doc_id: r for r in personal_data.redact(docs, judge).collect()}
