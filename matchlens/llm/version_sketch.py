@@ -1,6 +1,7 @@
 """Document fingerprints as invertible Bloom look-up sketches, with DataFrame expressions only.
 
-The digests of a text's paragraphs are dealt to small groups, and each group is
+A paragraph is a line or, of a long line, a run of sentences.  The digests of a text's
+paragraphs are dealt to small groups, and each group is
 kept as a table of cells that add up the count, digests and checks of what falls
 into them.  Subtracting two versions' tables cancels what they share; cells left
 with a single digest give it away and are peeled off, one after another, until
@@ -15,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARAGRAPH_END = r"\n+"
+# A line of up to 150 characters, or 80 to 150 of a longer one, up to the first sentence end if there is one.
+PARAGRAPH = r"[^\n]{1,150}+(?=\n|\z)|[^\n]{80,149}?[.!?](?= )|[^\n]{1,150}"
 GROUP = 4  # digests of one version a group is meant for
 ROWS = (5, 8, 16, 64, 256)  # rows of the three parts of a table, from the first try on
 _FOUND = "array<struct<n:int,key:bigint,check:bigint>>"
@@ -26,9 +28,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def digests(text: Column, paragraph_end: str = PARAGRAPH_END) -> Column:
+def digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; none for a null or empty text."""
-    paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), paragraph_end), lambda p: p != "")
+    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
     return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
 
 
@@ -73,17 +75,22 @@ def peel(cells: Column, rows: int, most: Column) -> Column:
 
 def difference(a: Column, b: Column) -> Column:
     """Digests that only one of two versions has, recovered from their sketches: n is 1 for the first, -1 for the second."""
-    count = F.greatest(F.lit(1), F.ceil(F.greatest(F.size(a), F.size(b)) / GROUP)).cast("bigint")
-
     def recovered(one: Column, other: Column) -> Column:
         return F.coalesce(*(peel(F.zip_with(sketch(one, rows), sketch(other, rows), lambda x, y: _added(x, y, -1)), rows,
                                  F.size(one) + F.size(other)) for rows in ROWS))
-    return _let(count, lambda groups: F.flatten(F.transform(F.sequence(F.lit(0).cast("bigint"), groups - 1), lambda g: _let(
-        F.filter(a, _in_group(groups, g)), lambda one: _let(F.filter(b, _in_group(groups, g)), lambda other: recovered(one, other))))))
-
-
-def _in_group(groups: Column, g: Column) -> Callable[[Column], Column]:
-    return lambda key: F.pmod(key, groups) == g
+    # Digests are dealt in two steps, so that long texts don't go through all their digests for each group.
+    count = F.ceil(F.sqrt(F.greatest(F.lit(1), F.ceil(F.greatest(F.size(a), F.size(b)) / GROUP)))).cast("bigint")
+    return _let(count, lambda parts: _by_group(a, b, parts, lambda key: key, lambda one, other: _let(
+        F.greatest(F.lit(1), F.ceil(F.greatest(F.size(one), F.size(other)) / GROUP)).cast("bigint"),
+        lambda groups: _by_group(one, other, groups, lambda key: F.shiftright(key, 32), recovered))))
+
+
+def _by_group(a: Column, b: Column, groups: Column, number: Callable[[Column], Column], work: Callable[[Column, Column], Column]) -> Column:
+    """Deal the digests of two versions to groups by a number and put together what comes of each group."""
+    def of_group(g: Column) -> Column:
+        one, other = (F.filter(keys, lambda key: F.pmod(number(key), groups) == g) for keys in (a, b))
+        return _let(one, lambda one: _let(other, lambda other: work(one, other)))
+    return F.flatten(F.transform(F.sequence(F.lit(0).cast("bigint"), groups - 1), of_group))
 
 
 def likeness(a: Column, b: Column) -> Column:

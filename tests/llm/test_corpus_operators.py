@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchlens.llm import (language_id, language_model, packing, personal_data, piece_tokens, secret_scan, simhash,
@@ -191,6 +192,22 @@ def test_versions_give_back_their_difference(spark):
     assert got == pytest.approx([0.5, 1.0, 0.0, 1 / 3, 0.0])
 
 
+def test_half_kept_texts_share_paragraphs(spark):
+    draw = random.Random(8)
+
+    def text(n, ends):
+        return "".join(draw.choices("abcdefgh " + ends, k=n))
+    rows = []
+    for ends in ("", ".", "\n", ". \n"):
+        for n in (301, 302, 450, 1000, 30_000):
+            one = text(n, ends)
+            rows.append((one, one[:n - n // 2] + text(n // 2, ends)))
+    table = spark.createDataFrame(rows, "a string, b string").select("a", "b", *(version_sketch.digests(F.col(c)).alias("d" + c) for c in "ab"))
+    for r in table.withColumn("likeness", version_sketch.likeness(F.col("da"), F.col("db"))).collect():
+        one, other = set(r.da), set(r.db)
+        assert r.likeness == pytest.approx(len(one & other) / len(one | other)) and r.likeness > 0
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(40, 8))
