@@ -70,10 +70,14 @@ def link_near_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Find e-mail and IP addresses, card and phone numbers in every document."""
+    """Find e-mail and IP addresses, card and phone numbers in every document.
+
+    The counts and the digest are of the fixed patterns' matches; `spans` lists the
+    numbers found beside them too.
+    """
     docs = read_documents(spark, root)
     found = personal_data.find(docs, personal_data.train(spark))
-    counts = [personal_data.count_of("all_spans", k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
+    counts = [personal_data.count_of("base_spans", k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.written("base_spans"), 256).alias("base_sha256"),
                         personal_data.written("all_spans").alias("spans"))
 

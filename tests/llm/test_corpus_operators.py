@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -12,8 +13,8 @@ import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from matchlens.llm import (language_id, language_model, packing, personal_data, piece_tokens, secret_scan, simhash,
-                           toxicity, vector_links, version_sketch)
+from matchlens.llm import (language_id, language_model, packing, personal_data, piece_tokens, queries, secret_scan,
+                           simhash, toxicity, vector_links, version_sketch)
 
 SYLLABLES = "ka to mi re no su la ve di po".split()
 
@@ -185,6 +186,16 @@ def test_numbers_without_marks_are_found(spark):
     assert [got[i] for i in range(4, 8)] == rows[4:]
 
 
+def test_personal_data_counts_are_of_fixed_patterns(spark, tmp_path):
+    # All numbers are made up for the test.
+    rows = ["Ask (337) 555-7349 today", "Ask +1 (265) 555-5428 or 337.555.7349", None]
+    spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.find_personal_data(spark, str(tmp_path)).collect()}
+    assert [got[i].n_phone for i in range(3)] == [0, 1, 0]
+    assert [got[i].spans for i in range(3)] == ["phone:4:18", "phone:4:21,phone:25:37", ""]
+    assert [got[i].base_sha256 for i in range(3)] == [hashlib.sha256(base).hexdigest() for base in (b"", b"phone:4:21", b"")]
+
+
 def test_versions_give_back_their_difference(spark):
     rows = [("a\nb\nc", "a\nb\nd"), ("", ""), ("a", ""), ("\n".join(map(str, range(200))), "\n".join(map(str, range(100, 300)))), (None, "x\nx")]
     table = spark.createDataFrame(rows, "a string, b string").select(*(version_sketch.digests(c).alias(c) for c in ("a", "b")))
