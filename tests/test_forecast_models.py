@@ -155,3 +155,14 @@ def test_fitted_weights_stand_every_shift(spark):
         moved[giver] -= min(0.05, fitted[giver])
         moved[taker] += min(0.05, fitted[giver])
         assert _mean_loss(plain, moved, parameters) >= got.fitted_log_loss - 1e-4
+
+
+def test_one_number_orders_records_as_their_parts_do():
+    draw = np.random.default_rng(5)
+    for most in (3, 10**6):  # beyond some width the records are numbered instead
+        record = draw.integers(-most, most, (4, 30, 50))
+        record[:, :10] = record[:, 10:20]
+        keys = odds._order_keys(record)
+        for run in range(50):
+            expected = np.lexsort(-record[::-1, :, run])
+            assert np.argsort(-keys[run], kind="stable").tolist() == expected.tolist()
