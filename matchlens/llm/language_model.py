@@ -6,14 +6,14 @@ n-gram of level q is put into a Bloom filter q times, as (n-gram, 1) to
 missing.  The filter is built in segments by hash, one segment in one place; a
 larger corpus has more segments, not larger ones, and each entry always has its 12
 bits.  Up to a bound the filter is broadcast to the workers.  A larger one stays a
-table: the n-grams of every block of texts are sent to their segments and come back
+table: the n-grams of every block of texts are sent to groups of segments and come back
 with their counts.  Either way whole texts are scored with pair probabilities mixed
 with word probabilities.  Words are 64-bit hashes throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from matchlens.llm.corpus import ROWS_AT_ONCE, map_texts, store
 
-SEGMENT_CHARS = 1 << 19  # training text for each segment of the filter, about
+SEGMENT_CHARS = 1 << 22  # training text for each segment of the filter, about
+GROUP_BYTES = 32 << 20  # of neighbouring segments that are looked up in one place, about
 HASHES = 4
 BITS_PER_ENTRY = 12
 GROWTH = 1.5  # ratio of one count level to the next
@@ -190,44 +191,58 @@ def _build_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield build(current, blocks)
 
 
-def _asked(segment_bits: int):
-    """The distinct n-grams of blocks of texts, packed per filter segment."""
+def _asked(group_bits: int):
+    """The distinct n-grams of blocks of texts, packed per group of filter segments."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = batch.column(0).to_numpy()
             for block in np.unique(blocks):
                 tokens = [hashed_tokens(text or "") for text in batch.filter(pa.array(blocks == block)).column(1).to_pylist()]
-                segments, keys = _by_segment(np.unique(np.concatenate([*tokens, *map(pair_keys, tokens)])), segment_bits)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(segments), block)), segments, keys], ["block", "segment", "keys"])
+                groups, keys = _by_segment(np.unique(np.concatenate([*tokens, *map(pair_keys, tokens)])), group_bits)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(groups), block)), groups, keys], ["block", "group", "keys"])
     return run
 
 
-def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of packed n-grams, each after its own filter segment; n-grams without a segment were never seen."""
-    schema = pa.schema([("block", pa.int64()), ("keys", pa.binary()), ("levels", pa.binary())])
-    current, counts = None, None
-    for batch in batches:
-        for segment, block, keys, bits, content in zip(*batch.columns, strict=True):
-            if not block.is_valid:
-                current = segment.as_py()
-                counts = CountFilter(0, np.zeros(1, np.int64), np.array([bits.as_py()], np.uint64), np.frombuffer(content.as_py(), np.uint8))
-                continue
-            asked = np.frombuffer(keys.as_py(), np.uint64)
-            levels = counts.levels(asked) if current == segment.as_py() else np.zeros(len(asked), np.int64)
-            yield pa.RecordBatch.from_pylist([{"block": block.as_py(), "keys": keys.as_py(), "levels": levels.astype(np.uint8).tobytes()}],
-                                             schema=schema)
+def _answered(segment_bits: int):
+    """Counts of packed n-grams, which come after the filter segments of their group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, segments, counts = None, [], None
+        for batch in batches:
+            groups = batch.column("group").to_numpy()
+            firsts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]])) if len(groups) else []
+            for start, end in zip(firsts, [*firsts[1:], len(groups)]):
+                part = batch.slice(start, end - start)
+                if groups[start] != current:
+                    current, segments, counts = groups[start], [], None
+                own = part.slice(0, part.column("block").null_count)
+                segments += zip(*(own.column(name).to_pylist() for name in ("segment", "bits", "filter")), strict=True)
+                asked = part.slice(own.num_rows)
+                if not asked.num_rows:
+                    continue
+                if counts is None:
+                    counts, segments = _joined(segments, segment_bits), []
+                keys = asked.column("keys").to_pylist()
+                levels = counts.levels(np.frombuffer(b"".join(keys), np.uint64)).astype(np.uint8)
+                levels = np.split(levels, np.cumsum([len(k) // 8 for k in keys])[:-1])
+                yield pa.RecordBatch.from_arrays([asked.column("block"), asked.column("keys"), pa.array([x.tobytes() for x in levels], pa.binary())],
+                                                 ["block", "keys", "levels"])
+    return run
 
 
 def look_up(texts: DataFrame, segments: DataFrame, segment_bits: int) -> DataFrame:
     """Quantised counts of all n-grams of blocks of texts (`block`, `text`), from a filter that is a table.
 
-    Each segment is read once, and the n-grams that fall into it stream past it.
+    Neighbouring segments form groups of bounded size.  Each group is read once, and
+    the n-grams that fall into it stream past it: one row for each block and group, so
+    that rows stay few though blocks and segments both grow with the corpus.
     """
-    asked = texts.select("block", "text").mapInArrow(_asked(segment_bits), "block bigint, segment bigint, keys binary")
-    asked = asked.select("segment", "block", "keys", F.lit(None).cast("bigint").alias("bits"), F.lit(None).cast("binary").alias("filter"))
-    own = segments.select("segment", F.lit(None).cast("bigint").alias("block"), F.lit(None).cast("binary").alias("keys"), "bits", "filter")
-    together = own.unionByName(asked).repartition("segment").sortWithinPartitions("segment", F.col("block").asc_nulls_first())
-    return together.mapInArrow(_answered, "block bigint, keys binary, levels binary")
+    size = (segments.agg(F.sum("bits")).first()[0] or 0) // 8
+    group_bits = min(segment_bits, max(6, (size // GROUP_BYTES).bit_length()))
+    asked = texts.select("block", "text").mapInArrow(_asked(group_bits), "block bigint, group bigint, keys binary")
+    own = segments.select(F.shiftright("segment", segment_bits - group_bits).alias("group"), "segment", "bits", "filter")
+    together = own.unionByName(asked, allowMissingColumns=True).repartition("group").sortWithinPartitions(
+        "group", F.col("block").asc_nulls_first())
+    return together.mapInArrow(_answered(segment_bits), "block bigint, keys binary, levels binary")
 
 
 def _known(answers: list[tuple[bytes, bytes]]) -> KnownLevels:
@@ -331,12 +346,17 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
 def _gathered(segments: DataFrame, segment_bits: int) -> CountFilter:
     """The whole filter in one place."""
+    return _joined(segments.select("segment", "bits", "filter").toLocalIterator(), segment_bits)
+
+
+def _joined(segments: Iterable[tuple[int, int, bytes]], segment_bits: int) -> CountFilter:
+    """A filter of some segments; n-grams of the others count as never seen."""
     sizes, starts = np.zeros(1 << segment_bits, np.uint64), np.zeros(1 << segment_bits, np.int64)
     parts, end = [np.zeros(0, np.uint8)], 0
-    for row in segments.select("segment", "bits", "filter").toLocalIterator():
-        sizes[row.segment], starts[row.segment] = row.bits, end
-        parts.append(np.frombuffer(row.filter, np.uint8))
-        end += len(row.filter)
+    for segment, bits, content in segments:
+        sizes[segment], starts[segment] = bits, end
+        parts.append(np.frombuffer(content, np.uint8))
+        end += len(content)
     return CountFilter(segment_bits, starts, sizes, np.concatenate(parts))
 
 

@@ -149,6 +149,17 @@ def test_language_model_scores_are_the_same_with_a_joined_filter(docs):
     assert [r[-1] for r in joined] == pytest.approx([r[-1] for r in broadcast])
 
 
+def test_joined_filter_answers_once_for_each_group_of_segments(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_CHARS", 16)
+    model, _ = language_model.train(docs)
+    assert model.segment_bits > 8
+    block = docs.coalesce(1).select(F.lit(0).cast("bigint").alias("block"), "text")
+    answers = language_model.look_up(block, model.segments, model.segment_bits).collect()
+    assert 0 < len(answers) <= 64
+    for row in answers:
+        assert model.counts.levels(np.frombuffer(row["keys"], np.uint64)).tolist() == list(row["levels"])
+
+
 def test_language_model_reads_counts_back(spark, docs, texts):
     model, _ = language_model.train(docs)
     tokens = [language_model.hashed_tokens(text or "") for text in texts]
