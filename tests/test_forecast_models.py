@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from matchlens.operators import odds, walk_forward, weight_fit
 
@@ -118,6 +119,16 @@ def test_odds_of_a_table(spark):
     assert got["x"].first_prob == 1 and sum(got[t].first_prob for t in "abc") == pytest.approx(1)
 
 
+def test_pools_are_played_out_side_by_side(spark):
+    roster = spark.createDataFrame([(pool, t, "A") for pool in range(8) for t in "ab"], "pool_id bigint, team_name string, group_name string")
+    strength = roster.selectExpr("pool_id", "team_name", "50D AS team_strength_score")
+    matches = spark.createDataFrame([(pool, 1, "a", "b", None, None, 1.2, 1.1) for pool in range(8)],
+                                    "pool_id bigint, match_no int, home_team string, away_team string, home_goals int, away_goals int, "
+                                    "home_xg double, away_xg double")
+    rows = odds.tournament_odds(matches, roster, strength).select("pool_id", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 16 and len({r.task for r in rows}) > 2
+
+
 def _mean_loss(rows, weights, parameters):
     total = 0.0
     for differences, result in rows:
