@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
-from matchlens.functions.expr import outcome_probabilities
+from matchlens.functions.expr import outcome_probabilities, rnd, rnd_all
 from matchlens.operators import predict
 
 FIXTURE_SCHEMA = ("pool_id bigint, match_no int, match_date date, home_team string, away_team string, "
@@ -49,3 +50,13 @@ def test_outcome_probabilities_sum_to_one(spark):
     for r in df.select(h.alias("h"), d.alias("dr"), a.alias("a")).collect():
         assert abs(r["h"] + r["dr"] + r["a"] - 1.0) < 1e-12
         assert 0.18 <= r["dr"] <= 0.30
+
+
+def test_fast_rounding_equals_decimal_rounding(spark):
+    rng = random.Random(5)
+    ties = [(rng.randrange(-10**6, 10**6) + 0.5) / 10**4 for _ in range(3000)]
+    values = [*ties, *(math.nextafter(x, 9e9) for x in ties), *(rng.uniform(-100, 100) for _ in range(3000)),
+              0.0, -0.0, -0.00001, 1.00005, 1e15 + 0.3, 1e300, math.inf, -math.inf, math.nan, None]
+    df = spark.createDataFrame([(v, v) for v in values], "a double, x double")
+    got = rnd_all(df, {"x": 4}).select("x", rnd(F.col("a"), 4).alias("expected")).collect()
+    assert [repr(r.x) for r in got] == [repr(r.expected) for r in got]
