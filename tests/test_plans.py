@@ -37,3 +37,14 @@ def test_pages_are_parsed_before_their_rows_are_unpacked(spark, capsys):
     rows.explain(extended=True)
     above, unpacked, below = capsys.readouterr().out.partition("== Physical Plan ==")[2].partition("Generate posexplode")
     assert unpacked and "<table" in below and "<table" not in above and "<th" not in above
+
+
+def test_forecasts_are_summed_without_sorting_them(spark):
+    metrics = ("actual_draw", "result_hit", "score_result_hit", "winner_hit_non_draw", "draw_hit", "score_hit", "goal_mae",
+               "goal_diff_mae", "log_loss", "brier_score", "prediction_confidence")
+    forecasts = spark.range(4).selectExpr("'m' AS model_id", "IF(id = 0, NULL, 'Model') AS model_name", "'historical' AS data_source",
+                                          *(f"CAST(id AS double) AS {m}" for m in metrics))
+    summary = backtest.model_evaluation_summary(forecasts)
+    assert [(r.model_name, r.matches_evaluated, r.avg_goal_mae) for r in summary.collect()] == [("Model", 4, 1.5)] * 2
+    plan = backtest.model_evaluation_summary(forecasts)._jdf.queryExecution().sparkPlan().toString()
+    assert re.findall(r"(\w+Aggregate)\(", plan)[-1] == "HashAggregate"
