@@ -178,10 +178,11 @@ def table_schema_evolve(spark: SparkSession, root: str, store: LayerStore | None
     """Write the summary table narrow, then evolve it with the full column set; return it.
 
     The first write holds the rank columns only; the second adds the missing
-    aggregate columns with ALTER TABLE and replaces the rows.
+    aggregate columns with ALTER TABLE and replaces the rows.  Both read the stored
+    summary, so that the forecasts behind it are made once.
     """
     store = store or LayerStore(spark)
-    summary = Marts(spark, root).model_evaluation_summary
+    summary = store.evolve(Marts(spark, root).model_evaluation_summary, "experiments.model_evaluation_summary")
     store.evolve(summary.select("evaluation_scope", "model_id", "performance_rank"),
                  "experiments.model_evaluation_summary_evolving")
     return store.evolve(summary, "experiments.model_evaluation_summary_evolving")

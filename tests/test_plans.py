@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 from matchlens.operators import backtest
+from matchlens.plans import pipelines
 from matchlens.sources.html import html_table_rows
+from matchlens.sources.sinks import LayerStore
 
 
 def test_model_forecasts_are_compiled(spark, capsys):
@@ -48,3 +50,26 @@ def test_forecasts_are_summed_without_sorting_them(spark):
     assert [(r.model_name, r.matches_evaluated, r.avg_goal_mae) for r in summary.collect()] == [("Model", 4, 1.5)] * 2
     plan = backtest.model_evaluation_summary(forecasts)._jdf.queryExecution().sparkPlan().toString()
     assert re.findall(r"(\w+Aggregate)\(", plan)[-1] == "HashAggregate"
+
+
+def test_evolving_the_summary_makes_its_forecasts_once(spark, tmp_path, monkeypatch):
+    class Summary:
+        def __init__(self, spark, root):
+            self.model_evaluation_summary = spark.range(3).selectExpr(
+                "'all_matches' AS evaluation_scope", "uuid() AS model_id", "CAST(id AS int) AS performance_rank", "id AS matches_evaluated")
+
+    written, overwrite = [], LayerStore.overwrite
+
+    def noted(store, df, name):
+        out = overwrite(store, df, name)
+        written.append({r.model_id for r in out.select("model_id").collect()})
+        return out
+    monkeypatch.setattr(pipelines, "Marts", Summary)
+    monkeypatch.setattr(LayerStore, "overwrite", noted)
+    # Names of their own, as the catalog is shared with other tests.
+    evolve = LayerStore.evolve
+    monkeypatch.setattr(LayerStore, "evolve", lambda store, df, name: evolve(store, df, f"{name}_once"))
+    evolved = pipelines.table_schema_evolve(spark, "", LayerStore(spark, str(tmp_path)))
+    assert evolved.columns == ["evaluation_scope", "model_id", "performance_rank", "matches_evaluated"]
+    # Ids are drawn anew whenever the summary is worked out.
+    assert all(ids == written[0] for ids in written)
