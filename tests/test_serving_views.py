@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from matchlens.operators import ratings
 from matchlens.plans import jobs
 from matchlens.plans.pipelines import LAB_VIEWS, SERVING_VIEWS
 
 
-def test_views_are_published_and_match_centre_is_complete(spark, data_dir):
+def test_views_are_published_and_match_centre_is_complete(spark, data_dir, monkeypatch):
     root = str(data_dir / "sf0.001")
+    made, rate = [], ratings.team_strength_score
+    monkeypatch.setattr(ratings, "team_strength_score", lambda *tables: made.append(tables) or rate(*tables))
     published = {r.view_name: r.row_count for r in jobs.run_publish_views(spark, root).collect()}
+    assert len(made) == 1  # the lab and the serving views share one set of ratings
     assert set(published) == SERVING_VIEWS.keys() | LAB_VIEWS.keys()
     center = spark.table("mart.vw_match_center")
     assert published["mart.vw_match_center"] == jobs.run_feed_ingest(spark, root).count()
