@@ -8,22 +8,24 @@ larger corpus has more segments, not larger ones, and each entry always has its
 bits.  Up to a bound the filter is broadcast to the workers.  A larger one stays a
 table: the n-grams of every block of texts are sent to groups of segments and come back
 with their counts.  Either way whole texts are scored with pair probabilities mixed
-with word probabilities.  Words are 64-bit hashes throughout.
+with word probabilities.  Every n-gram is looked up once: its count levels are stored
+as a code, from which first the mixing weights are fitted on all counted texts and then
+the scores are summed.  Words are 64-bit hashes throughout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from matchlens.llm.corpus import ROWS_AT_ONCE, map_texts, store
 
@@ -41,6 +43,8 @@ while _LEAST[-1] < 1 << 50:
     _LEAST.append(max(_LEAST[-1] + 1, int(_LEAST[-1] * GROWTH)))
 LEAST = np.array(_LEAST, np.int64)
 MIDDLE = np.append((LEAST[:-1] + LEAST[1:] - 1) / 2, LEAST[-1]).astype(np.float64)
+NEAREST = (LEAST[:-1] + LEAST[1:] + 1) // 2  # least count that is nearer to the next level
+LEVEL_BITS = len(LEAST).bit_length()
 
 
 def hashed_tokens(text: str) -> np.ndarray:
@@ -252,7 +256,7 @@ def _known(answers: list[tuple[bytes, bytes]]) -> KnownLevels:
 
 @dataclass
 class LanguageModel:
-    """The filter, the corpus totals, exact counts of frequent words, and the weight of pairs by level of the first word.
+    """The filter, the corpus totals and exact counts of frequent words.
 
     `counts` is None if the filter is too large to broadcast; `segments` holds it in any case.
     """
@@ -264,58 +268,77 @@ class LanguageModel:
     vocabulary: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.full(len(LEAST), 0.1))
 
-    def estimates(self, texts: list[np.ndarray], without_own: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every token: level of the word before it, share of this word after that one, probability of this word.
-
-        `without_own` takes these texts' own pairs off the counts.
-        """
+    def codes(self, texts: list[np.ndarray]) -> np.ndarray:
+        """For every token, packed: level of its pair without the text's own ones, of the word before it, of the pair, of the word."""
         tokens = np.concatenate(texts)
         distinct, at = np.unique(tokens, return_inverse=True)
         levels = self.counts.levels(distinct)
-        word = ((MIDDLE[levels] + 1) / (self.tokens + self.vocabulary + 1))[at]
         before = np.concatenate([np.concatenate([[END], text[:-1]]) for text in texts])
-        before = levels[np.searchsorted(distinct, before)]
-        pairs = np.concatenate([pair_keys(text) for text in texts])
-        pair = LEAST[self.counts.levels(pairs)]
-        if without_own:
-            _, at, own = np.unique(pairs, return_inverse=True, return_counts=True)
-            pair = np.maximum(pair - own[at], 0)
-        return before, np.minimum(pair / np.maximum(MIDDLE[before], 1), 1.0), word
-
-    def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
-        before, pair, word = self.estimates(texts)
-        weight = np.where(before > 0, self.weights[before], 0)
+        pairs = [pair_keys(text) for text in texts]
+        pair = self.counts.levels(np.concatenate(pairs))
+        # A pair's key is mixed with its text's number, so that one sort counts the pairs of each text apart.
+        numbered = np.concatenate([_mixed(keys + np.uint64(i)) for i, keys in enumerate(pairs)])
+        _, same, own = np.unique(numbered, return_inverse=True, return_counts=True)
+        others = np.searchsorted(NEAREST, np.maximum(LEAST[pair] - own[same], 0), "right")
+        code = others
+        for level in (levels[np.searchsorted(distinct, before)], pair, levels[at]):
+            code = code << LEVEL_BITS | level
+        return code.astype(np.uint32)
+
+    def shares(self, before: np.ndarray, pair: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Share of a word after the one before it, and probability of the word, from count levels."""
+        return np.minimum(LEAST[pair] / np.maximum(MIDDLE[before], 1), 1.0), (MIDDLE[word] + 1) / (self.tokens + self.vocabulary + 1)
+
+    def fitted_weights(self, codes: DataFrame, rounds: int = 30) -> np.ndarray:
+        """Weight of pairs by level of the first word, fitted on all tokens of counted texts by expectation maximisation.
+
+        Each text counts as if its own pairs were new.  Tokens of equal levels are
+        counted together first, so the fit itself takes a few thousand numbers.
+        """
+        counted = codes.mapInArrow(_code_counts, "code bigint, tokens bigint").groupBy("code").agg(F.sum("tokens").alias("tokens")).toArrow()
+        code, tokens = counted["code"].to_numpy(), counted["tokens"].to_numpy()
+        others, before, _, word = _levels(code)
+        pair, word = self.shares(before, others, word)
+        weights = np.full(len(LEAST), 0.1)
+        for _ in range(rounds if len(code) else 0):
+            mixed = weights[before] * pair
+            share = mixed / (mixed + (1 - weights[before]) * word)
+            # Two pseudo-tokens of weight 0.05 steady rare levels.
+            weights = (np.bincount(before, share * tokens, len(LEAST)) + 0.1) / (np.bincount(before, tokens, len(LEAST)) + 2)
+        return weights
+
+    def log_probabilities(self, weights: np.ndarray) -> np.ndarray:
+        """log10 probability of a token by the last three levels of its code."""
+        _, before, pair, word = np.minimum(_levels(np.arange(1 << 3 * LEVEL_BITS)), len(LEAST) - 1)
+        pair, word = self.shares(before, pair, word)
+        weight = np.where(before > 0, weights[before], 0)
         return np.log10(weight * pair + (1 - weight) * word)
 
-    def tuned(self, texts: list[np.ndarray], rounds: int = 30) -> np.ndarray:
-        """Pair weights fitted by expectation maximisation on some of the counted texts, as if their pairs were new."""
-        weights = self.weights
-        if texts:
-            before, pair, word = self.estimates(texts, without_own=True)
-            for _ in range(rounds):
-                mixed = weights[before] * pair
-                share = mixed / (mixed + (1 - weights[before]) * word)
-                # Two pseudo-tokens of weight 0.05 steady rare levels.
-                weights = (np.bincount(before, share, len(LEAST)) + 0.1) / (np.bincount(before, None, len(LEAST)) + 2)
-        return weights
 
+def _levels(code: np.ndarray) -> list[np.ndarray]:
+    return [code >> i * LEVEL_BITS & (1 << LEVEL_BITS) - 1 for i in (3, 2, 1, 0)]
+
+
+def _code_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of tokens of every code, without the level of the whole pair count, which the fit doesn't use."""
+    kept = ~np.uint32((1 << LEVEL_BITS) - 1 << LEVEL_BITS)
+    for batch in batches:
+        code, tokens = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32) & kept, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(tokens)], ["code", "tokens"])
 
-def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_bytes: int = 256 << 20,
-          max_frequent: int = 500_000, tuning_rows: int = 300, tuning_chars: int = 100_000) -> tuple[LanguageModel, DataFrame]:
+
+def train(docs: DataFrame, text_column: str = "text", max_bytes: int = 256 << 20,
+          max_frequent: int = 500_000) -> tuple[LanguageModel, DataFrame]:
     """Count all texts and return the model and the exact counts of the words that are not in its frequent table.
 
     The filter takes 1.5 bytes an entry; one of more than `max_bytes` is not
     broadcast but joined.  The frequent table holds at most `max_frequent` words.
-    About `tuning_rows` texts of up to `tuning_chars` characters set the mixing
-    weights, each as if the pairs of all of them had not been counted.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    total, chars = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text").cast("bigint")), F.lit(0))).first()
+    rows = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    chars = rows.agg(F.coalesce(F.sum(F.length("text").cast("bigint")), F.lit(0))).first()[0]
     segment_bits = max(6, (chars // SEGMENT_CHARS).bit_length())
-    blocks = rows.select("text").mapInArrow(_counted(segment_bits), "segment bigint, is_word boolean, keys binary, counts binary")
+    blocks = rows.mapInArrow(_counted(segment_bits), "segment bigint, is_word boolean, keys binary, counts binary")
     segments = store(blocks.repartition("segment").sortWithinPartitions("segment").mapInArrow(
         _build_segments, "segment bigint, bits bigint, filter binary, words array<bigint>, counts array<bigint>"), "segments")
     words = segments.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(
@@ -332,15 +355,6 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     model = LanguageModel(_gathered(segments, segment_bits) if size <= 8 * max_bytes else None, segment_bits, segments,
                           sum(r.tokens for r in by_level.values()), sum(r.words for r in by_level.values()),
                           frequent["word"].to_numpy(), frequent["count"].to_numpy())
-
-    share = min(0.2, tuning_rows / max(total, 1))
-    tuning = F.pmod(F.xxhash64(F.lit("tuning"), F.col("id").cast("string")), F.lit(1_000_003)) < int(share * 1_000_003)
-    texts = [r.text for r in rows.where(tuning & (F.length("text") <= tuning_chars)).select("text").limit(2 * tuning_rows).collect()]
-    counts = model.counts
-    if counts is None:
-        table = spark.createDataFrame(list(enumerate(texts)), "block bigint, text string")
-        counts = _known([(r["keys"], r["levels"]) for r in look_up(table, segments, segment_bits).collect()])
-    model.weights = replace(model, counts=counts).tuned([hashed_tokens(text) for text in texts])
     return model, words.where(F.col("count") < 2.0 ** least)
 
 
@@ -361,7 +375,7 @@ def _joined(segments: Iterable[tuple[int, int, bytes]], segment_bits: int) -> Co
 
 
 def _scores(model: LanguageModel, texts: list[str | None]) -> dict:
-    """Lengths and scores of texts, what frequent words add to their base scores, and their other words."""
+    """Lengths and codes of texts, what frequent words add to their base scores, and their other words."""
     tokens = [hashed_tokens(text or "") for text in texts]
     lengths = np.array([len(t) for t in tokens])
     starts = np.cumsum(lengths) - lengths
@@ -369,13 +383,14 @@ def _scores(model: LanguageModel, texts: list[str | None]) -> dict:
     at = np.minimum(np.searchsorted(model.frequent, together), max(len(model.frequent) - 1, 0))
     known = model.frequent[at] == together if len(model.frequent) else np.zeros(len(together), bool)
     logs = np.where(known, np.log10((model.frequent_counts[at] if len(model.frequent) else 0) + 1.0), 0.0)
+    codes = np.split(model.codes(tokens), starts[1:])
     return {"n_tokens": lengths, "n_known": np.add.reduceat(known.astype(np.int64), starts),
-            "known_log": np.add.reduceat(logs, starts), "score": np.add.reduceat(model.log_probabilities(tokens), starts),
+            "known_log": np.add.reduceat(logs, starts), "codes": [code.tobytes() for code in codes],
             "others": [part[~mask] for part, mask in zip(np.split(together, starts[1:]), np.split(known, starts[1:]), strict=True)]}
 
 
 def _scored_by_block(docs: DataFrame, model: LanguageModel, own: Broadcast, schema: str, id_column: str, text_column: str) -> DataFrame:
-    """Score texts in blocks, each after the counts of its n-grams, which come from the filter's table."""
+    """Code texts in blocks, each after the counts of its n-grams, which come from the filter's table."""
     # Neighbouring rows of a partition have neighbouring numbers.
     block = F.shiftright(F.monotonically_increasing_id(), ROWS_AT_ONCE.bit_length() - 1)
     texts = store(docs.select(block.alias("block"), F.col(id_column).alias("id"), F.col(text_column).alias("text")), "texts")
@@ -402,27 +417,46 @@ def _scored_by_block(docs: DataFrame, model: LanguageModel, own: Broadcast, sche
         "block", "is_text").mapInArrow(run, schema)
 
 
+def _summed(logs: Broadcast):
+    """Replace the codes of each text, its last column, by the sum of their log probabilities."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.uint32((1 << 3 * LEVEL_BITS) - 1)
+        for batch in batches:
+            sums = [logs.value[np.frombuffer(codes.as_buffer(), np.uint32) & last].sum() for codes in batch.column(batch.num_columns - 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums, pa.float64())], [*batch.schema.names[:-1], "score"])
+    return run
+
+
 def score(docs: DataFrame, model: LanguageModel, rare: DataFrame, id_column: str = "doc_id",
-          text_column: str = "text") -> DataFrame:
+          text_column: str = "text", counted: Column | None = None) -> DataFrame:
     """One row per document: id, `n_tokens`, `n_known`, `train_tokens`, `base_score`, `score`.
 
     `score` is the model's log10 probability of the whole text; `base_score` that of
     exact word counts with add-one smoothing.  Counts of rare words come by a join
     of just those words; frequent ones are in the model.  A null or empty text has
     one token, its end.  Repeated rows give repeated results.
+
+    How pairs and words are mixed is fitted on all rows that the model has counted.
+    `counted` is a condition on the id that tells them from new ones; without it all
+    are.  So score new texts together with the counted ones.
     """
-    own = docs.sparkSession.sparkContext.broadcast(replace(model, segments=None))
+    context = docs.sparkSession.sparkContext
+    own = context.broadcast(replace(model, segments=None))
     kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"`{id_column}` {kind}, n_tokens bigint, n_known bigint, known_log double, score double, others array<bigint>"
+    schema = f"`{id_column}` {kind}, n_tokens bigint, n_known bigint, known_log double, codes binary, others array<bigint>"
     if model.counts is None:
         scored = _scored_by_block(docs, model, own, schema, id_column, text_column)
     else:
         scored = map_texts(docs, schema, lambda: lambda ids, texts: {id_column: ids, **_scores(own.value, texts)}, id_column, text_column)
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    weights = model.fitted_weights(scored.where(F.lit(True) if counted is None else counted).select("codes"))
+    kept = scored.select("row", id_column, "n_tokens", "n_known", "known_log", "codes")
+    summed = kept.mapInArrow(_summed(context.broadcast(model.log_probabilities(weights))),
+                             StructType([*kept.schema.fields[:-1], StructField("score", DoubleType())]))
     found = (scored.select("row", F.explode("others").alias("word")).join(rare, "word").groupBy("row")
              .agg(F.sum(F.log10(F.col("count") + 1.0)).alias("rare_log"), F.count("*").alias("rare_known")))
     base = (F.col("known_log") + F.coalesce("rare_log", F.lit(0.0))
             - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.vocabulary + 1))))
-    return scored.join(found, "row", "left").select(
+    return summed.join(found, "row", "left").select(
         id_column, "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), base.alias("base_score"), "score")

@@ -60,7 +60,7 @@ def score_language_model(spark: SparkSession, root: str) -> DataFrame:
     docs = read_documents(spark, root)
     held_out = fold_of("doc_id", 7) == 2
     model, rare = language_model.train(docs.where(~held_out))
-    scored = language_model.score(docs, model, rare)
+    scored = language_model.score(docs, model, rare, counted=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

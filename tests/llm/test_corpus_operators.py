@@ -160,6 +160,34 @@ def test_joined_filter_answers_once_for_each_group_of_segments(docs, monkeypatch
         assert model.counts.levels(np.frombuffer(row["keys"], np.uint64)).tolist() == list(row["levels"])
 
 
+def test_language_model_fits_its_weights_on_every_counted_text(spark):
+    # Made-up texts: words of one group follow each other, and a few frequent words follow anything.
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{g}_{i}" if i else f"the{rng.integers(3)}" for i in rng.integers(0, 4, 12)) for g in rng.integers(0, 40, 900)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    model, _ = language_model.train(table)
+    tokens = [language_model.hashed_tokens(text) for text in texts]
+    codes = spark.createDataFrame([(bytearray(model.codes([t]).tobytes()),) for t in tokens], "codes binary")
+
+    before, share, word = [], [], []
+    for text in tokens:
+        pairs = language_model.pair_keys(text)
+        own = np.array([(pairs == p).sum() for p in pairs])
+        first = model.counts.levels(np.append(language_model.END, text[:-1]))
+        others = np.maximum(language_model.LEAST[model.counts.levels(pairs)] - own, 0)
+        others = np.array([language_model.LEAST[np.abs(language_model.LEAST - n - 0.1).argmin()] for n in others])
+        before.append(first)
+        share.append(np.minimum(others / np.maximum(language_model.MIDDLE[first], 1), 1))
+        word.append((language_model.MIDDLE[model.counts.levels(text)] + 1) / (model.tokens + model.vocabulary + 1))
+    before, share, word = map(np.concatenate, (before, share, word))
+    expected = np.full(len(language_model.LEAST), 0.1)
+    for _ in range(30):
+        mixed = expected[before] * share
+        part = mixed / (mixed + (1 - expected[before]) * word)
+        expected = np.array([(part[before == i].sum() + 0.1) / ((before == i).sum() + 2) for i in range(len(expected))])
+    assert model.fitted_weights(codes) == pytest.approx(expected)
+
+
 def test_language_model_reads_counts_back(spark, docs, texts):
     model, _ = language_model.train(docs)
     tokens = [language_model.hashed_tokens(text or "") for text in texts]
