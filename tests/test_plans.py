@@ -6,11 +6,13 @@ import re
 
 from matchlens.operators import backtest
 from matchlens.plans import pipelines
+from matchlens.plans.marts import Marts
 from matchlens.sources.html import html_table_rows
 from matchlens.sources.sinks import LayerStore
 
 
-def test_model_forecasts_are_compiled(spark, capsys):
+def _no_matches_and_models(spark):
+    """Tables of the right columns for tests that read plans only."""
     numbers = [f"{side}_{c}" for side in ("home", "away") for c in (*backtest.COMPONENTS, "attack", "defense")]
     matches = spark.createDataFrame([], "pool_id bigint, match_id bigint, feed_match_no int, data_source string, match_date date, home_team string, "
                                     "away_team string, home_score int, away_score int, actual_result string, "
@@ -18,12 +20,17 @@ def test_model_forecasts_are_compiled(spark, capsys):
     models = spark.createDataFrame([], "model_id string, model_name string, model_family string, description string, probability_scale double, "
                                    "draw_base double, draw_diff_divisor double, draw_floor double, weights map<string, double>")
     # Empty local tables would be folded away.
-    matches, models = (spark.createDataFrame(df.rdd, df.schema) for df in (matches, models))
+    return tuple(spark.createDataFrame(df.rdd, df.schema) for df in (matches, models))
+
+
+def test_model_forecasts_are_compiled(spark, capsys):
+    matches, models = _no_matches_and_models(spark)
     predictions = backtest.model_match_predictions(matches, backtest.model_candidates(models))
+    few = backtest.model_match_predictions(matches, backtest.model_candidates(models), backtest.SUMMARISED_COLUMNS)
     # An adaptive plan shows its generated code only while it runs.
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for df in (predictions, backtest.model_evaluation_summary(predictions)):
+        for df in (predictions, *map(backtest.model_evaluation_summary, (predictions, few))):
             df.explain(mode="codegen")
             sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
             assert sizes and max(sizes) < 8000
@@ -73,3 +80,12 @@ def test_evolving_the_summary_makes_its_forecasts_once(spark, tmp_path, monkeypa
     assert evolved.columns == ["evaluation_scope", "model_id", "performance_rank", "matches_evaluated"]
     # Ids are drawn anew whenever the summary is worked out.
     assert all(ids == written[0] for ids in written)
+
+
+def test_summary_copies_no_match_details_for_every_forecast(spark, tmp_path):
+    matches, models = _no_matches_and_models(spark)
+    marts = Marts(spark, str(tmp_path), materialize=False)
+    marts.backtest_matches, marts.model_candidates = matches, backtest.model_candidates(models)
+    plan = marts.model_evaluation_summary._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert copied and not any(re.search("home_team|away_team|match_date|match_id", line) for line in copied)
