@@ -89,3 +89,12 @@ def test_summary_copies_no_match_details_for_every_forecast(spark, tmp_path):
     plan = marts.model_evaluation_summary._jdf.queryExecution().optimizedPlan().toString()
     copied = [line for line in plan.splitlines() if "Generate inline" in line]
     assert copied and not any(re.search("home_team|away_team|match_date|match_id", line) for line in copied)
+
+
+def test_matches_are_not_sorted_to_join_their_teams(spark):
+    matches = "pool_id bigint, match_id bigint, feed_match_no int, data_source string, match_date date, home_team string, away_team string, home_score int, away_score int"
+    signals = ", ".join(f"{c} double" for c in backtest.STRENGTH_COMPONENT_COLUMNS.values())
+    played, strength, profile = (spark.createDataFrame(spark.createDataFrame([], schema).rdd, schema) for schema in (
+        matches, f"pool_id bigint, team_name string, {signals}", "pool_id bigint, team_name string, attack_score double, defense_score double"))
+    plan = backtest.backtest_matches(played, strength, profile)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2
