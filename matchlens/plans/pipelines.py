@@ -57,14 +57,15 @@ def daily_forecast_run(spark: SparkSession, root: str, as_of: dt.date = serving.
     w(conform.team_name_mapping(m.inputs.match_results, feed, aliases), "staging.team_name_mapping")
     matches = w(conform.matches_clean(history, feed, aliases), "staging.matches_clean")
     rows = form.team_match_rows(matches)
-    recent = w(form.team_recent_strength(rows, m.recent_since), "mart.team_recent_strength")
-    historical = w(form.team_historical_strength(rows), "mart.team_historical_strength")
+    totals = form.team_match_totals(rows, m.recent_since).checkpoint()
+    recent = w(form.team_recent_strength(totals), "mart.team_recent_strength")
+    historical = w(form.team_historical_strength(totals), "mart.team_historical_strength")
     dim = m.dim_country
     elo = w(ratings.rated_teams(elo_state.stored_ratings(matches, store), dim), "mart.team_elo")
     strength = w(ratings.team_strength_score(dim, recent, historical, m.team_market_value, m.team_ranking, elo,
                                              m.team_environment_profile, m.team_country_indicators, m.team_hdi),
                  "mart.team_strength_score")
-    profile = w(ratings.team_goal_profile(rows, dim, strength, elo), "mart.team_goal_profile")
+    profile = w(ratings.team_goal_profile(totals, dim, strength, elo), "mart.team_goal_profile")
     features = w(predict.match_features(matches, strength), "mart.match_features")
     w(predict.played_match_predictions(features), "mart.match_predictions")
     w(predict.played_match_xg(features, matches), "mart.match_xg")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from matchlens.operators import backtest
@@ -98,3 +99,21 @@ def test_matches_are_not_sorted_to_join_their_teams(spark):
         matches, f"pool_id bigint, team_name string, {signals}", "pool_id bigint, team_name string, attack_score double, defense_score double"))
     plan = backtest.backtest_matches(played, strength, profile)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("ShuffledHashJoin") == 2
+
+
+def test_team_records_read_all_matches_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+    old, new = dt.date(2020, 1, 1), dt.date(2024, 1, 1)
+    rows = [(1, "A", old, 2, 1, 1, 0, 0), (1, "A", new, 0, 0, 0, 1, 0), (1, "B", None, 1, 2, 0, 0, 1)]
+    marts = Marts(spark, str(tmp_path))
+    marts.team_match_rows = spark.createDataFrame(
+        spark.sparkContext.parallelize(rows, 1).map(counted),
+        "pool_id bigint, team string, match_date date, goals_for int, goals_against int, win int, draw int, loss int")
+    historical = {(r.team, r.matches_played, r.points_per_game) for r in marts.team_historical_strength.collect()}
+    recent = {(r.team, r.matches_played, r.points_per_game) for r in marts.team_recent_strength.collect()}
+    assert historical == {("A", 2, 2.0), ("B", 1, 0.0)} and recent == {("A", 1, 1.0)}
+    assert read.value == len(rows)
