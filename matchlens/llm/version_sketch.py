op8_document_fingerprints: recover each difference once

Symptom: comparing document versions took about 1,930 CPU seconds per GB of documents.
Evidence: the likeness formula used the size of the recovered difference twice, and Spark's plan held the whole sketching and peeling expression twice; that stage took nearly all the time.
Fix: the size is bound once and both uses read it; sketches, peeling and results are unchanged.
Effect: at 0.6 GB of input CPU 1587 -> 975 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 86 -> 53 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 16467 -> 8214 s, shuffle 15.04 -> 15.04 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 12.17 GB, longest task 91 -> 52 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 840 -> 517 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 63 -> 33 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -95,8 +95,9 @@ def _by_group(a: Column, b: Column, groups: Column, number: Callable[[Column], C
 
 def likeness(a: Column, b: Column) -> Column:
     """Shared digests of two versions as a share of all, from the sizes and the recovered difference; 1 if both are empty."""
-    apart, both = F.size(difference(a, b)), F.size(a) + F.size(b)
-    return F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart)).cast("double")
+    both = F.size(a) + F.size(b)
+    share = _let(F.size(difference(a, b)), lambda apart: (both - apart) / (both + apart))
+    return F.when(both == 0, 1.0).otherwise(share).cast("double")
 
 
 def fingerprint(keys: Column) -> Column:

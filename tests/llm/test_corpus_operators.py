@@ -242,6 +242,17 @@ def test_versions_give_back_their_difference(spark):
     assert got == pytest.approx([0.5, 1.0, 0.0, 1 / 3, 0.0])
 
 
+def test_likeness_recovers_the_difference_once(spark):
+    rows = [([1, 2], [2, 3]), ([1, 1], [1]), ([1, 1], []), ([1, None], [1]), (None, [1]), (None, None), ([], [])]
+    table = spark.createDataFrame(rows, "a array<bigint>, b array<bigint>")
+
+    def hashes(column):
+        return table.select(column)._jdf.queryExecution().optimizedPlan().toString().count("xxhash64")
+    assert hashes(version_sketch.likeness(table.a, table.b)) == hashes(version_sketch.difference(table.a, table.b)) > 0
+    assert [r[0] for r in table.select(version_sketch.likeness(table.a, table.b)).collect()] == [
+        pytest.approx(1 / 3), 0.5, None, 1.0, None, None, 1.0]
+
+
 def test_half_kept_texts_share_paragraphs(spark):
     draw = random.Random(8)
 
