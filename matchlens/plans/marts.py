tournament_model_results: pick tournament matches before joining teams

Symptom: the query shuffled about eleven times the size of its input.
Evidence: every played match was joined with its teams, dealt out and forecast by every model, and only then were the tournament's matches picked, as Spark can't move the filter through the forecasts.
Fix: tournament matches are picked first, so only they are joined, dealt out and forecast; results are unchanged.
Effect: at 1 GB of input CPU 2149 -> 1079 s, shuffle 10.52 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 702 -> 702 MB; at 6 GB of input CPU 10801 -> 3897 s, shuffle 66.63 -> 27.83 GB, spill 0.32 -> 0.32 GB, read 5.28 -> 5.28 GB, longest task 89 -> 88 s, peak JVM execution memory of a task 863 -> 863 MB; with hot keys, at 1 GB of input CPU 2062 -> 1060 s, shuffle 9.67 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 702 -> 702 MB.

@@ -11,6 +11,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlens.operators import backtest, conform, context, form, predict, quality, ratings, serving, standings
 from matchlens.sources import climate, feed, history, indicators, pages, roster
@@ -294,4 +295,10 @@ class Marts:
 
     @cached_property
     def tournament_model_results(self) -> DataFrame:
-        return backtest.tournament_model_results(self.model_predictions)
+        """Forecasts of tournament matches, which are picked before anything is joined to them.
+
+        Spark can't move the filter through the steps of the forecasts by itself.  The
+        models are stored first, so that a bad one is an error even without such matches.
+        """
+        played = self.backtest_matches.filter(F.col("data_source") == conform.SOURCE_TOURNAMENT)
+        return backtest.tournament_model_results(backtest.model_match_predictions(played, self._pin(self.model_candidates)))

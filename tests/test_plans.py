@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
+
 from matchlens.operators import backtest
 from matchlens.plans import pipelines
 from matchlens.plans.marts import Marts
@@ -117,3 +119,30 @@ def test_team_records_read_all_matches_once(spark, tmp_path):
     recent = {(r.team, r.matches_played, r.points_per_game) for r in marts.team_recent_strength.collect()}
     assert historical == {("A", 2, 2.0), ("B", 1, 0.0)} and recent == {("A", 1, 1.0)}
     assert read.value == len(rows)
+
+
+def test_only_tournament_matches_are_forecast_for_their_results(spark, tmp_path):
+    scores = ", ".join(f"{float(10 * i)} {side}_{c}" for side in ("home", "away") for i, c in enumerate((*backtest.COMPONENTS, "attack", "defense")))
+    # Null and repeated ids, a match without a source; all made up for the test.
+    matches = ("SELECT * FROM VALUES (1L, 'historical'), (2L, 'worldcup_2026'), (2L, 'worldcup_2026'), (NULL, 'worldcup_2026'), (3L, NULL) "
+               "AS m(match_id, data_source)")
+    spark.sql(f"SELECT 1L pool_id, *, 1 feed_match_no, DATE'2026-06-12' match_date, 'A' home_team, 'B' away_team, 2 home_score, 1 away_score, "
+              f"'HOME_WIN' actual_result, {scores} FROM ({matches})").write.parquet(f"{tmp_path}/matches")
+
+    def models(weight):
+        path = f"{tmp_path}/models{weight}"
+        spark.sql(f"SELECT 'm' model_id, 'M' model_name, 'f' model_family, '' description, 50D probability_scale, 0.3D draw_base, "
+                  f"250D draw_diff_divisor, 0.18D draw_floor, map('elo', {weight}D) weights").write.parquet(path)
+        return backtest.model_candidates(spark.read.parquet(path))
+    marts = Marts(spark, str(tmp_path))
+    marts.backtest_matches, marts.model_candidates = spark.read.parquet(f"{tmp_path}/matches"), models(1)
+    got = marts.tournament_model_results
+    assert got.count() == 3
+    assert sorted(map(str, got.collect())) == sorted(map(str, backtest.tournament_model_results(marts.model_predictions).collect()))
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert "PushedFilters: [IsNotNull(data_source), EqualTo(data_source,worldcup_2026)]" in plan and "BroadcastNestedLoopJoin" in plan
+
+    marts = Marts(spark, str(tmp_path))
+    marts.backtest_matches, marts.model_candidates = spark.read.parquet(f"{tmp_path}/matches").where("match_id = 1"), models(0)
+    with pytest.raises(Exception, match="weights must sum"):
+        marts.tournament_model_results.collect()
